@@ -1,36 +1,31 @@
 """Time parsing and bucketing on zone-less (TIMESTAMP_NTZ) values.
 
-Parsing builds timestamps from extracted fields with try_make_timestamp_ntz, so
-results never depend on the session time zone and an impossible date (30 Feb,
-29 Feb of a common year) gives null instead of an error.
+Parsing never depends on the session time zone, and an impossible date
+(30 Feb, 29 Feb of a common year) gives null instead of an error.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# English month abbreviations, January first.
-MONTHS = ["jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec"]
-
 EPOCH_NTZ = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 
 
-def month_number(abbrev: Column) -> Column:
-    """1-12 for an English month abbreviation in any letter case, else null."""
-    pos = F.array_position(F.array(*[F.lit(m) for m in MONTHS]), F.lower(abbrev))
-    return F.when(pos > 0, pos.cast("int"))
+def parse_wall_clock(text: Column, pattern: str) -> Column:
+    """Zone-less timestamp from text in a datetime pattern; null when the text is not a valid time.
 
+    The text is parsed as an instant at a fixed +0000 offset and turned back
+    into wall-clock microseconds, so the session time zone (and its daylight
+    saving gaps) never shifts the result. Month names match in any letter
+    case; impossible dates such as 30 Feb give null.
+    """
+    instant = F.try_to_timestamp(F.concat(text, F.lit(" +0000")), F.lit(pattern + " Z"))
+    return from_epoch_micros(F.unix_micros(instant))
 
-def make_ntz(year, month, day, hour, minute, second) -> Column:
-    """Timestamp from integer parts, null when any part is missing or out of range.
 
-    Seconds must be below 60 (make_timestamp would roll 60 into the next minute).
-    """
-    sec = second.cast("int")
-    ts = F.try_make_timestamp_ntz(
-        year.cast("int"), month.cast("int"), day.cast("int"),
-        hour.cast("int"), minute.cast("int"), sec.cast("decimal(8,6)"),
-    )
-    return F.when((sec >= 0) & (sec < 60), ts)
+def parse_with_offset(text: Column, pattern: str) -> Column:
+    """UTC wall-clock time from text ending in a '+hhmm' / '-hhmm' offset; null when invalid."""
+    instant = F.try_to_timestamp(text, F.lit(pattern + " Z"))
+    return from_epoch_micros(F.unix_micros(instant))
 
 
 def epoch_micros(ts: Column) -> Column:

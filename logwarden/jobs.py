@@ -23,6 +23,7 @@ from .plans import detection as dp
 from .plans import maintenance as mt
 from .plans import run as rn
 from .session import work_dir
+from .functions.text import is_content_raw
 from .sources import catalog, grammars, lines as ln, store as sto
 from .sources.tables import LogTables
 
@@ -38,6 +39,13 @@ def _tables(spark: SparkSession, tables_dir: str) -> LogTables:
 
 
 def events(spark: SparkSession, tables_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
+    """Parsed events of the loaded sources; replayed copies are left for the operators to collapse."""
+    t = _tables(spark, tables_dir)
+    return catalog.parse_sources(t.line_tables(), t.log_sources, year)
+
+
+def distinct_events(spark: SparkSession, tables_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
+    """The event table: one row per distinct matching line of a loaded source."""
     t = _tables(spark, tables_dir)
     return catalog.ingest_sources(t.line_tables(), t.log_sources, year)
 
@@ -69,8 +77,8 @@ def drop_replayed_lines(spark: SparkSession, tables_dir: str, out_dir: str | Non
 
 def _one_format(spark, tables_dir, table, parse) -> DataFrame:
     lines = _tables(spark, tables_dir).lines(table)
-    content = ln.with_clean_line(lines).where(catalog.is_content(F.col("clean")))
-    return parse(content).dropDuplicates(ln.LINE_KEY)
+    content = ln.with_clean_line(lines.where(is_content_raw(F.col("line"))))
+    return parse(content).distinct()
 
 
 def ingest_apache(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -97,7 +105,7 @@ def ingest_sources(spark: SparkSession, tables_dir: str, out_dir: str | None = N
                    year: int = DEFAULT_YEAR) -> DataFrame:
     """Events of every loaded source, written as the event table and read back."""
     path = _out(spark, out_dir, "events")
-    events(spark, tables_dir, year).write.mode("overwrite").parquet(path)
+    distinct_events(spark, tables_dir, year).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 
@@ -119,13 +127,13 @@ def parse_error_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def store_events_by_day(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    return sto.store_events_by_day(events(spark, tables_dir), _out(spark, out_dir, "events_by_day"))
+    return sto.store_events_by_day(distinct_events(spark, tables_dir), _out(spark, out_dir, "events_by_day"))
 
 
 def reprocess_date_range(spark: SparkSession, tables_dir: str, from_date: str = "2026-03-09",
                          to_date: str = "2026-03-15", out_dir: str | None = None) -> DataFrame:
     path = _out(spark, out_dir, "events_by_day")
-    ev = events(spark, tables_dir)
+    ev = distinct_events(spark, tables_dir)
     if not sto.path_exists(spark, path):
         sto.store_events_by_day(ev, path)
     return sto.reprocess_date_range(ev, path, from_date, to_date)
@@ -305,7 +313,7 @@ def brute_force_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _tables(spark, tables_dir)
     plan = catalog.plan_sources(t.log_sources)
     ssh_only = catalog.SourcePlan(loaded={"ssh": plan.loaded.get("ssh", [])})
-    ev = catalog.ingest_sources(t.line_tables(), t.log_sources, DEFAULT_YEAR, plan=ssh_only)
+    ev = catalog.parse_sources(t.line_tables(), t.log_sources, DEFAULT_YEAR, plan=ssh_only)
     return dp.brute_force_alerts(ev)
 
 

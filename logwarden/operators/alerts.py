@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from .._workers import ship_by_value
 from ..functions.timefmt import epoch_micros
 from ..schemas import ALERT_COLUMNS
+from ..session import materialize
 
 ship_by_value(__name__)
 
@@ -175,6 +176,7 @@ def dedup_alerts(alerts: DataFrame, window_seconds: int = 300, prior: DataFrame
     ever collected into memory.
     """
     w = int(window_seconds) * 1_000_000
+    alerts = materialize(alerts)
     rows = _dedup_rows(alerts, 1)
     if prior is not None:
         rows = rows.unionByName(_dedup_rows(prior, 0).distinct())
@@ -226,7 +228,7 @@ def assign_alert_ids(alerts: DataFrame) -> DataFrame:
     sum of the sizes of the groups before it, taken over the group table,
     which has one row per group rather than per alert.
     """
-    a = alerts.withColumn("_rule", rule_order(F.col("alert_type")))
+    a = materialize(alerts).withColumn("_rule", rule_order(F.col("alert_type")))
     group = ["source", "_rule", "timestamp"]
     sizes = a.groupBy(*group).agg(F.count(F.lit(1)).alias("_n"))
     running = Window.orderBy(*group).rowsBetween(Window.unboundedPreceding, -1)

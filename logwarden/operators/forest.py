@@ -32,6 +32,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from .._workers import ship_by_value
+from ..session import materialize
 
 ship_by_value(__name__)
 
@@ -241,7 +242,8 @@ def isolation_forest(
     seed: int = 42,
 ) -> DataFrame:
     """Fit a forest per source on the standardised rows and label those same rows."""
-    nodes = fit_forest(scaled, n_trees, max_samples, seed).persist()
+    scaled = materialize(scaled)
+    nodes = materialize(fit_forest(scaled, n_trees, max_samples, seed))
     scored = score_rows(scaled, nodes)
     out = label(scored, score_cutoffs(scored, contamination))
     return out.select(*[c for c in OUTPUT if c in out.columns])

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .._workers import ship_by_value
+from .timeseries import distinct_lines
 
 ship_by_value(__name__)
 
@@ -58,7 +59,7 @@ def approx_heavy_hitter_ips(events: DataFrame, min_share: float = 0.01, error: f
     hitter appears and no address below that line does.
     """
     k = int(1.0 / error)
-    ips = events.where(F.col("source_ip").isNotNull()).select("source", "source_ip")
+    ips = distinct_lines(events.where(F.col("source_ip").isNotNull()), "source", "source_ip")
     totals = ips.groupBy("source").agg(F.count(F.lit(1)).alias("n"))
     est = (
         ips.mapInPandas(_misra_gries(k), SUMMARY_SCHEMA)

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.timefmt import bucket_start
+from .timeseries import distinct_lines
 
 FINDING_COLUMNS = [
     "source", "rule_order", "alert_type", "severity", "timestamp", "source_ip",
@@ -32,9 +33,11 @@ def brute_force(events: DataFrame, threshold: int = 10, window_minutes: int = 5)
     """
     n = F.col("event_count")
     return (
-        _timed(events)
-        .where((F.col("action") == "failed_login") & F.col("source_ip").isNotNull())
-        .groupBy("source", bucket_start(F.col("timestamp"), window_minutes).alias("timestamp"), "source_ip")
+        distinct_lines(
+            _timed(events).where((F.col("action") == "failed_login") & F.col("source_ip").isNotNull()),
+            "source", _bucket(window_minutes), "source_ip",
+        )
+        .groupBy("source", "timestamp", "source_ip")
         .agg(F.count(F.lit(1)).alias("event_count"))
         .where(n > F.lit(threshold))
         .select(
@@ -66,12 +69,15 @@ def _port_scan_from(grouped: DataFrame, threshold: int) -> DataFrame:
     )
 
 
+def _bucket(window_minutes: int):
+    return bucket_start(F.col("timestamp"), window_minutes).alias("timestamp")
+
+
 def _per_ip_bucket(events: DataFrame, window_minutes: int):
-    return (
-        _timed(events)
-        .where(F.col("source_ip").isNotNull())
-        .groupBy("source", bucket_start(F.col("timestamp"), window_minutes).alias("timestamp"), "source_ip")
-    )
+    return distinct_lines(
+        _timed(events).where(F.col("source_ip").isNotNull()),
+        "source", _bucket(window_minutes), "source_ip", "port",
+    ).groupBy("source", "timestamp", "source_ip")
 
 
 def port_scan(events: DataFrame, threshold: int = 50, window_minutes: int = 60) -> DataFrame:
@@ -138,9 +144,8 @@ def http_error_spike(events: DataFrame, threshold: int = 50, window_minutes: int
     st = F.col("status")
     n = F.col("error_count")
     return (
-        _timed(events)
-        .where(st.isNotNull())
-        .groupBy("source", bucket_start(F.col("timestamp"), window_minutes).alias("timestamp"))
+        distinct_lines(_timed(events).where(st.isNotNull()), "source", _bucket(window_minutes), "status")
+        .groupBy("source", "timestamp")
         .agg(F.count_if((st >= 400) & (st <= 599)).alias("error_count"))
         .where(n > F.lit(threshold))
         .select(
@@ -157,8 +162,8 @@ def http_error_spike(events: DataFrame, threshold: int = 50, window_minutes: int
 
 def _surge(events: DataFrame, distinct_ips, threshold: int, window_minutes: int) -> DataFrame:
     return (
-        _timed(events)
-        .groupBy("source", bucket_start(F.col("timestamp"), window_minutes).alias("timestamp"))
+        distinct_lines(_timed(events), "source", _bucket(window_minutes), "source_ip")
+        .groupBy("source", "timestamp")
         .agg(distinct_ips.alias("unique_ips"), F.count(F.lit(1)).alias("events"))
         .where(F.col("unique_ips") > F.lit(threshold))
         .select(

@@ -14,11 +14,21 @@ from pyspark.sql import functions as F
 from ..functions.timefmt import bucket_start
 
 
+def distinct_lines(events: DataFrame, *cols) -> DataFrame:
+    """The given columns of each distinct log line (replayed copies collapse).
+
+    Copies of a line are exact, so a distinct over the line key plus the
+    columns a job needs is one narrow, map-side-combined shuffle.
+    """
+    return events.select(*cols, "file_path", "line_no").distinct()
+
+
 def counts_by_key(events: DataFrame, key: str, window_minutes: int = 5) -> DataFrame:
     """Events per (source, bucket start, key); null times and null keys are left out."""
+    timed = events.where(F.col("timestamp").isNotNull() & F.col(key).isNotNull())
     return (
-        events.where(F.col("timestamp").isNotNull() & F.col(key).isNotNull())
-        .groupBy("source", bucket_start(F.col("timestamp"), window_minutes).alias("timestamp"), key)
+        distinct_lines(timed, "source", bucket_start(F.col("timestamp"), window_minutes).alias("timestamp"), key)
+        .groupBy("source", "timestamp", key)
         .agg(F.count(F.lit(1)).alias("event_count"))
     )
 

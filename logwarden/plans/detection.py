@@ -11,6 +11,7 @@ from ..operators import forest as fo
 from ..operators import rules
 from ..operators.statistical import iqr_anomalies, score_counts, zscore_anomalies
 from ..operators.timeseries import count_statistics, counts_by_ip
+from ..session import materialize
 
 ML_WINDOW_MINUTES = 5
 
@@ -39,7 +40,7 @@ def detection_matrix(events: DataFrame, contamination: float = 0.05) -> DataFram
 
     The counts are shared by every detector; statistics are computed once.
     """
-    counts = counts_by_ip(events, 5).persist()
+    counts = materialize(counts_by_ip(events, 5))
     stats = count_statistics(counts)
     z = zscore_anomalies(counts, 3.0, stats).select(
         "source", "timestamp", "source_ip", "event_count", F.col("is_anomaly").alias("z_flag")

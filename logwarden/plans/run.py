@@ -34,7 +34,7 @@ def summarise(
     spark = events.sparkSession
     names = spark.createDataFrame([(s,) for s, _ in plan.loaded_sources], "source string")
     parts = [
-        _per_source_counts(events, "events"),
+        _per_source_counts(events.select("source", "file_path", "line_no").distinct(), "events"),
         _per_source_counts(unparsed, "unparsed"),
         _per_source_counts(statistical, "statistical_anomalies", "is_anomaly"),
         _per_source_counts(ml, "ml_anomalies", "is_anomaly"),
@@ -50,7 +50,7 @@ def summarise(
 
 def run_summary(line_tables: dict[str, DataFrame], log_sources: DataFrame, year: int = 2026) -> DataFrame:
     plan = catalog.plan_sources(log_sources)
-    events = catalog.ingest_sources(line_tables, log_sources, year, plan).persist()
+    events = catalog.parse_sources(line_tables, log_sources, year, plan)
     unparsed = catalog.classified_lines(line_tables, plan, year).where(F.col("kind") == "unparsed")
     return summarise(
         plan, events, unparsed, dp.statistical_detection(events), dp.ml_detection(events),

@@ -32,3 +32,14 @@ def work_dir(spark: SparkSession, *parts: str) -> str:
         spark.conf.set("spark.checkpoint.dir", base)
         spark.sparkContext.setCheckpointDir(base)
     return os.path.join(base, "logwarden", *parts)
+
+
+def materialize(df):
+    """Write a small intermediate table to the checkpoint folder and cut its lineage.
+
+    Used where a plan reads the same input several times (self-joins, counts
+    then numbering), so upstream parsing runs once and a lost executor
+    re-reads the written table instead of recomputing the lineage.
+    """
+    work_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

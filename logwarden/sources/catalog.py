@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.text import is_content
+from ..functions.text import is_content, is_content_raw
 from ..schemas import LINE_TABLES
 from . import grammars
 from .lines import LINE_KEY, with_clean_line
@@ -93,20 +93,21 @@ def source_lines(line_tables: dict[str, DataFrame], plan: SourcePlan, parser: st
 
 def parse_lines(lines: DataFrame, parser: str, year: int = 2026) -> DataFrame:
     """Clean, drop blank and comment lines, and parse with the parser's grammar."""
-    content = with_clean_line(lines).where(is_content(F.col("clean")))
+    content = with_clean_line(lines.where(is_content_raw(F.col("line"))))
     return grammars.PARSERS[parser](content, year)
 
 
-def ingest_sources(
+def parse_sources(
     line_tables: dict[str, DataFrame],
     log_sources: DataFrame,
     year: int = 2026,
     plan: SourcePlan | None = None,
 ) -> DataFrame:
-    """Typed events of every loaded source, one per distinct matching line.
+    """Typed events of every loaded source, one per matching line row.
 
-    Parsing is narrow; replayed copies are collapsed after parsing, so the one
-    shuffle carries only the event columns later operators keep.
+    A replayed line appears once per copy; copies are exact, so operators
+    collapse them with a ``distinct`` over just the columns they use (a
+    narrow, hash-aggregated shuffle that Spark also combines map-side).
     """
     plan = plan or plan_sources(log_sources)
     parts = []
@@ -116,7 +117,17 @@ def ingest_sources(
             parts.append(parse_lines(lines, parser, year))
     if not parts:
         return _empty_events(line_tables)
-    return reduce(DataFrame.unionByName, parts).dropDuplicates(LINE_KEY)
+    return reduce(DataFrame.unionByName, parts)
+
+
+def ingest_sources(
+    line_tables: dict[str, DataFrame],
+    log_sources: DataFrame,
+    year: int = 2026,
+    plan: SourcePlan | None = None,
+) -> DataFrame:
+    """Typed events of every loaded source, one per distinct matching line."""
+    return parse_sources(line_tables, log_sources, year, plan).distinct()
 
 
 def _empty_events(line_tables: dict[str, DataFrame]) -> DataFrame:
@@ -124,15 +135,6 @@ def _empty_events(line_tables: dict[str, DataFrame]) -> DataFrame:
     return grammars.parse_access(with_clean_line(any_table).where(F.lit(False)))
 
 
-def event_time(parser: str, line: Column, year: int) -> Column:
-    """The event time a matching line of the parser's format carries."""
-    if parser == "apache":
-        return grammars.access_time(F.regexp_extract(line, grammars.ACCESS_PATTERN, 4))
-    if parser == "ssh":
-        return grammars.ssh_time(F.regexp_extract(line, grammars.SSH_PATTERN, 1), year)
-    return grammars.windows_time(F.regexp_extract(line, grammars.WINDOWS_PATTERN, 1))
-
-
 def classified_lines(
     line_tables: dict[str, DataFrame], plan: SourcePlan, year: int = 2026
 ) -> DataFrame:
@@ -147,29 +149,19 @@ def classified_lines(
         lines = source_lines(line_tables, plan, parser)
         if lines is None:
             continue
-        distinct = lines.groupBy(*LINE_KEY).agg(
-            F.first("source").alias("source"),
-            F.first("line").alias("line"),
-            F.count(F.lit(1)).alias("copies"),
-        )
+        # Copies are exact, so grouping on every column keeps one of each.
+        distinct = lines.groupBy("source", *LINE_KEY, "line").agg(F.count(F.lit(1)).alias("copies"))
         c = with_clean_line(distinct)
         clean = F.col("clean")
         matched = clean.rlike(grammars.GRAMMARS[parser])
         kind = (
             F.when(~is_content(clean), "skipped").when(~matched, "unparsed").otherwise("event")
         )
+        no_time = (kind == "event") & grammars.event_time(parser, clean, year).isNull()
         parts.append(
             c.select(
-                "source",
-                F.lit(parser).alias("log_type"),
-                "file_path",
-                "line_no",
-                "line",
-                "copies",
-                kind.alias("kind"),
-                (
-                    (kind == "event") & event_time(parser, clean, year).isNull()
-                ).alias("no_time"),
+                "source", F.lit(parser).alias("log_type"), "file_path", "line_no", "line", "copies",
+                kind.alias("kind"), no_time.alias("no_time"),
             )
         )
     if not parts:

@@ -2,11 +2,12 @@
 
 Each grammar is one Java regular expression anchored at the start of the
 cleaned line; trailing text is ignored. A line that matches gives one event,
-a line that does not gives none. Fields come out with ``regexp_extract`` in a
-single projection, so parsing is a narrow, codegen'd stage with no shuffle.
+a line that does not gives none.
 
-Times are rebuilt from their fields (see ``functions.timefmt``): an impossible
-date gives a null timestamp and the event stays.
+Each line is tested once with ``rlike``; a matching line has each capture
+group extracted once, in its own projection. Times are rebuilt from their
+fields (``functions.timefmt``): an impossible date gives a null timestamp
+and the event stays.
 """
 
 from __future__ import annotations
@@ -14,28 +15,35 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.text import nonempty_or_null
-from ..functions.timefmt import make_ntz, month_number
+from ..functions.text import WHITE_SPACE, nonempty_or_null
+from ..functions.timefmt import parse_wall_clock, parse_with_offset
 from ..schemas import EVENT_FIELDS
 
-# (?U): \s and \w follow Unicode, as in Python's str patterns. Digits stay ASCII
-# so that captured numbers always cast.
+# (?U): \s, \S and \w follow Unicode, as in Python's str patterns. Digits stay
+# ASCII so that captured numbers always cast.
+
+# Groups: address, ident, user, [time], request, status, size.
 ACCESS_PATTERN = (
     r"(?U)^([0-9.]+)\s+([\w.-]+)\s+([\w.-]+)\s+\[([^\]]+)\]\s+"
     r'"([^"]*)"\s+([0-9]+)\s+([0-9]+|-)'
 )
+ACCESS_GROUPS = 7
 
+# Groups: month, day, time, host, Failed, user, Accepted, method, user,
+# address, port.
 SSH_PATTERN = (
-    r"(?U)^(\w+\s+[0-9]+\s+[0-9:]+)\s+(\S+)\s+sshd\[[0-9]+\]:\s+"
+    r"(?U)^(\w+)\s+([0-9]+)\s+([0-9:]+)\s+(\S+)\s+sshd\[[0-9]+\]:\s+"
     r"(?:(Failed) password for (?:invalid user )?(\S+)|(Accepted) (\S+) for (\S+))"
     r" from ([0-9.]+) port ([0-9]+)"
 )
+SSH_GROUPS = 11
 
-# Description: double-quoted (quotes removed, commas allowed) or bare.
+# Groups: date, time, event id, quoted description, bare description,
+# address, account.
 WINDOWS_PATTERN = (
-    r'(?U)^([0-9-]+\s+[0-9:]+),([0-9]+),(?:"([^"]+)"|([^,"]*)),([0-9.]+),(\S+)'
+    r'(?U)^([0-9-]+)\s+([0-9:]+),([0-9]+),(?:"([^"]+)"|([^,"]*)),([0-9.]+),(\S+)'
 )
-WINDOWS_STRICT_PATTERN = r'(?U)^([0-9-]+\s+[0-9:]+),([0-9]+),"([^"]+)",([0-9.]+),(\S+)'
+WINDOWS_GROUPS = 7
 
 # Windows event ids with a named action; any other id is 'unknown'.
 WINDOWS_ACTIONS = {
@@ -46,10 +54,6 @@ WINDOWS_ACTIONS = {
 }
 
 
-def _g(c: Column, pattern: str, i: int) -> Column:
-    return F.regexp_extract(c, pattern, i)
-
-
 def _events(df: DataFrame, fields: dict[str, Column]) -> DataFrame:
     """Project to the full event schema, null where a format lacks a column."""
     cols = []
@@ -63,23 +67,47 @@ def _events(df: DataFrame, fields: dict[str, Column]) -> DataFrame:
     return df.select(*cols)
 
 
+def _matched(lines: DataFrame, line_col: str, pattern: str, groups: int) -> DataFrame:
+    """Matching lines with their capture groups in ``_g`` and the text in ``_line``.
+
+    Times are cut from ``_line`` with plain string functions rather than from
+    the groups: a later filter on the time is pushed down to the scan with
+    its expression inlined, and must stay cheap there.
+    """
+    line = F.col(line_col)
+    return lines.where(line.rlike(pattern)).select(
+        "source", "file_path", "line_no", line.alias("_line"),
+        F.array(*[F.regexp_extract(line, pattern, i) for i in range(1, groups + 1)]).alias("_g"),
+    )
+
+
+def access_time_text(line: Column) -> Column:
+    """Text inside the first [...] of a matching access line (its fields before hold no brackets)."""
+    start = F.instr(line, "[") + 1
+    return F.substring(line, start, F.instr(line, "]") - start)
+
+
+def _g(i: int) -> Column:
+    return F.col("_g")[i - 1]
+
+
+ACCESS_TIME = r"^[0-9]{1,2}/[A-Za-z]{3}/[0-9]{4}:[0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}$"
+ACCESS_TIME_PATTERN = "d/MMM/yyyy:H:m:s"
+
+
 def access_time(text: Column) -> Column:
-    """'dd/Mon/yyyy:HH:MM:SS' taken from the bracket text before its first space."""
-    p = r"^([0-9]{1,2})/([A-Za-z]{3})/([0-9]{4}):([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})$"
-    head = F.regexp_extract(text, r"^(\S*)", 1)
-    ok = head.rlike(p)
-    parts = [F.regexp_extract(head, p, i) for i in range(1, 7)]
-    ts = make_ntz(parts[2], month_number(parts[1]), parts[0], parts[3], parts[4], parts[5])
-    return F.when(ok, ts)
+    """'dd/Mon/yyyy:HH:MM:SS' taken from the bracket text before its first white space."""
+    head = F.split(text, r"(?U)\s", 2)[0]
+    return F.when(head.rlike(ACCESS_TIME), parse_wall_clock(head, ACCESS_TIME_PATTERN))
+
 
+ACCESS_OFFSET = r"(?U)^[0-9]{1,2}/[A-Za-z]{3}/[0-9]{4}:[0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}\s+[+-][0-9]{4}$"
 
-def access_offset_minutes(text: Column) -> Column:
-    """Zone offset '+hhmm' / '-hhmm' after the time in the brackets, in minutes."""
-    p = r"^\S+\s+([+-])([0-9]{2})([0-9]{2})$"
-    ok = text.rlike(p)
-    sign = F.when(F.regexp_extract(text, p, 1) == "-", -1).otherwise(1)
-    mins = F.regexp_extract(text, p, 2).cast("int") * 60 + F.regexp_extract(text, p, 3).cast("int")
-    return F.when(ok, sign * mins)
+
+def access_time_utc(text: Column) -> Column:
+    """The bracket time shifted to UTC by its '+hhmm' / '-hhmm' offset; null when either is malformed."""
+    one_space = F.regexp_replace(text, r"(?U)\s+", " ")
+    return F.when(text.rlike(ACCESS_OFFSET), parse_with_offset(one_space, ACCESS_TIME_PATTERN))
 
 
 def parse_access(lines: DataFrame, line_col: str = "clean", to_utc: bool = False) -> DataFrame:
@@ -90,43 +118,34 @@ def parse_access(lines: DataFrame, line_col: str = "clean", to_utc: bool = False
     wall-clock time is shifted by the line's zone offset, and a missing or
     malformed offset gives a null time.
     """
-    line = F.col(line_col)
-    p = ACCESS_PATTERN
-    m = lines.where(line.rlike(p))
-    request = _g(line, p, 5)
-    method = F.regexp_extract(request, r"(?U)^\s*(\S+)", 1)
-    path = F.regexp_extract(request, r"(?U)^\s*\S+\s+(\S+)", 1)
-    user = _g(line, p, 3)
-    size = _g(line, p, 7)
-    ts_text = _g(line, p, 4)
-    ts = access_time(ts_text)
-    if to_utc:
-        off = access_offset_minutes(ts_text)
-        ts = F.when(off.isNotNull(), F.timestamp_add("MINUTE", -off, ts))
+    m = _matched(lines, line_col, ACCESS_PATTERN, ACCESS_GROUPS)
+    tokens = F.split(F.trim(_g(5), F.lit(WHITE_SPACE)), r"(?U)\s+")
+    user, size = _g(3), _g(7)
+    ts_text = access_time_text(F.col("_line"))
+    ts = access_time_utc(ts_text) if to_utc else access_time(ts_text)
     return _events(
         m,
         {
             "log_type": F.lit("apache_access"),
             "timestamp": ts,
-            "source_ip": _g(line, p, 1),
+            "source_ip": _g(1),
             "user": F.when(user != "-", user),
-            "method": F.coalesce(nonempty_or_null(method), F.lit("UNKNOWN")),
-            "path": F.coalesce(nonempty_or_null(path), F.lit("/")),
-            "status": _g(line, p, 6).try_cast("int"),
-            "bytes_sent": F.when(size == "-", F.lit(0)).otherwise(
-                size.try_cast("bigint")
-            ),
+            "method": F.coalesce(nonempty_or_null(F.get(tokens, 0)), F.lit("UNKNOWN")),
+            "path": F.coalesce(nonempty_or_null(F.get(tokens, 1)), F.lit("/")),
+            "status": _g(6).try_cast("int"),
+            "bytes_sent": F.when(size == "-", F.lit(0)).otherwise(size.try_cast("bigint")),
         },
     )
 
 
-def ssh_time(stamp: Column, year: int) -> Column:
-    """'Mon d HH:MM:SS' (any spacing) in the given year."""
-    p = r"^([A-Za-z]{3})\s+([0-9]{1,2})\s+([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})$"
-    ok = stamp.rlike(p)
-    parts = [F.regexp_extract(stamp, p, i) for i in range(1, 6)]
-    ts = make_ntz(F.lit(year), month_number(parts[0]), parts[1], parts[2], parts[3], parts[4])
-    return F.when(ok, ts)
+SSH_TIME = r"^[A-Za-z]{3} [0-9]{1,2} [0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}$"
+
+
+def ssh_time(month: Column, day: Column, clock: Column, year: int) -> Column:
+    """Month abbreviation, day and H:M:S in the given year."""
+    text = F.concat_ws(" ", month, day, clock)
+    stamped = F.concat(F.lit(f"{int(year):04d} "), text)
+    return F.when(text.rlike(SSH_TIME), parse_wall_clock(stamped, "yyyy MMM d H:m:s"))
 
 
 def parse_ssh(lines: DataFrame, year: int, line_col: str = "clean") -> DataFrame:
@@ -134,31 +153,31 @@ def parse_ssh(lines: DataFrame, year: int, line_col: str = "clean") -> DataFrame
 
     Other sshd messages, cron, sudo, PAM and ISO-stamped lines give no event.
     """
-    line = F.col(line_col)
-    p = SSH_PATTERN
-    m = lines.where(line.rlike(p))
-    failed = _g(line, p, 3) == "Failed"
+    m = _matched(lines, line_col, SSH_PATTERN, SSH_GROUPS)
+    failed = _g(5) == "Failed"
+    stamp = F.split(F.col("_line"), r"(?U)\s+", 4)
     return _events(
         m,
         {
             "log_type": F.lit("ssh_auth"),
-            "timestamp": ssh_time(_g(line, p, 1), year),
-            "hostname": _g(line, p, 2),
-            "user": F.when(failed, _g(line, p, 4)).otherwise(_g(line, p, 7)),
+            "timestamp": ssh_time(stamp[0], stamp[1], stamp[2], year),
+            "hostname": _g(4),
+            "user": F.when(failed, _g(6)).otherwise(_g(9)),
             "action": F.when(failed, F.lit("failed_login")).otherwise(F.lit("accepted_login")),
-            "auth_type": F.when(~failed, _g(line, p, 6)),
-            "source_ip": _g(line, p, 8),
-            "port": _g(line, p, 9).try_cast("int"),
+            "auth_type": F.when(~failed, _g(8)),
+            "source_ip": _g(10),
+            "port": _g(11).try_cast("int"),
         },
     )
 
 
-def windows_time(stamp: Column) -> Column:
-    """'yyyy-mm-dd HH:MM:SS' (any spacing between date and time)."""
-    p = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})\s+([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})$"
-    ok = stamp.rlike(p)
-    parts = [F.regexp_extract(stamp, p, i) for i in range(1, 7)]
-    return F.when(ok, make_ntz(*parts))
+WINDOWS_TIME = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2} [0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}$"
+
+
+def windows_time(date: Column, clock: Column) -> Column:
+    """'yyyy-mm-dd' and 'HH:MM:SS'."""
+    text = F.concat_ws(" ", date, clock)
+    return F.when(text.rlike(WINDOWS_TIME), parse_wall_clock(text, "yyyy-M-d H:m:s"))
 
 
 def windows_action(event_id: Column) -> Column:
@@ -176,32 +195,38 @@ def parse_windows(lines: DataFrame, strict: bool = False, line_col: str = "clean
     quoted form. Lines with '-' or '::1' as address, or starting with a
     byte-order mark, give no event.
     """
-    line = F.col(line_col)
-    if strict:
-        p = WINDOWS_STRICT_PATTERN
-        desc = _g(line, p, 3)
-        ip_i, acct_i = 4, 5
-    else:
-        p = WINDOWS_PATTERN
-        quoted = _g(line, p, 3)
-        desc = F.when(quoted != "", quoted).otherwise(_g(line, p, 4))
-        ip_i, acct_i = 5, 6
-    m = lines.where(line.rlike(p))
-    event_id = _g(line, p, 2).try_cast("int")
+    pattern = WINDOWS_STRICT if strict else WINDOWS_PATTERN
+    m = _matched(lines, line_col, pattern, WINDOWS_GROUPS)
+    event_id = _g(3).try_cast("int")
+    stamp = F.split(F.substring_index(F.col("_line"), ",", 1), r"(?U)\s+", 2)
     return _events(
         m,
         {
             "log_type": F.lit("windows_event"),
-            "timestamp": windows_time(_g(line, p, 1)),
+            "timestamp": windows_time(stamp[0], stamp[1]),
             "event_id": event_id,
-            "description": desc,
-            "source_ip": _g(line, p, ip_i),
-            "account": _g(line, p, acct_i),
+            "description": F.when(_g(4) != "", _g(4)).otherwise(_g(5)),
+            "source_ip": _g(6),
+            "account": _g(7),
             "action": windows_action(event_id),
         },
     )
 
 
+# Strict form: the same groups, with the bare-description group always empty.
+WINDOWS_STRICT = r'(?U)^([0-9-]+)\s+([0-9:]+),([0-9]+),"([^"]+)"(),([0-9.]+),(\S+)'
+
+def event_time(parser: str, line: Column, year: int) -> Column:
+    """The event time a line matching the parser's grammar carries (null when impossible)."""
+    if parser == "apache":
+        return access_time(access_time_text(line))
+    if parser == "ssh":
+        stamp = F.split(line, r"(?U)\s+", 4)
+        return ssh_time(stamp[0], stamp[1], stamp[2], year)
+    stamp = F.split(F.substring_index(line, ",", 1), r"(?U)\s+", 2)
+    return windows_time(stamp[0], stamp[1])
+
+
 PARSERS = {
     "apache": lambda lines, year: parse_access(lines),
     "ssh": lambda lines, year: parse_ssh(lines, year),

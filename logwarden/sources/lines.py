@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.text import clean_line, is_content
+from ..functions.text import clean_line, is_content_raw
 
 LINE_KEY = ["file_path", "line_no"]
 
@@ -25,8 +25,7 @@ def read_log_lines(line_tables: dict[str, DataFrame]) -> DataFrame:
     Replayed copies are exact, so keeping any one of them is deterministic.
     """
     parts = [
-        with_clean_line(df)
-        .where(is_content(F.col("clean")))
+        with_clean_line(df.where(is_content_raw(F.col("line"))))
         .select(
             F.lit(name).alias("log_table"),
             "source",
