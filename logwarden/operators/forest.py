@@ -57,11 +57,6 @@ def average_path(m):
     return out
 
 
-def _uniform(seed, tree, cols):
-    h = F.xxhash64(F.lit(seed), tree, *cols)
-    return F.shiftrightunsigned(h, 11) / F.lit(float(2**53))
-
-
 def forest_samples(
     rows: DataFrame, n_trees: int = 100, max_samples: int = 256, seed: int = 42,
     features: list[str] = FEATURE_COLUMNS,
@@ -73,11 +68,13 @@ def forest_samples(
     psi = F.least(F.col("_n"), F.lit(max_samples))
     rate = F.least(F.lit(1.0), F.lit(4.0) * psi / F.col("_n") + F.lit(64.0) / F.col("_n"))
     key = [F.col(c) for c in ROW_KEY]
-    trees = F.filter(F.sequence(F.lit(0), F.lit(n_trees - 1)), lambda t: _uniform(seed, t, key) < rate)
-    cand = r.select(
-        "source", psi.cast("int").alias("psi"), *features, *ROW_KEY[1:],
-        F.explode(trees).alias("tree"),
-    ).withColumn("_h", F.xxhash64(F.lit(seed), F.col("tree"), *[F.col(c) for c in ROW_KEY]))
+    # explode + filter stay inside whole-stage codegen; only candidates leave the task.
+    cand = (
+        r.select("source", psi.cast("int").alias("psi"), rate.alias("_rate"), *features, *ROW_KEY[1:],
+                 F.explode(F.sequence(F.lit(0), F.lit(n_trees - 1))).alias("tree"))
+        .withColumn("_h", F.xxhash64(F.lit(seed), F.col("tree"), *key))
+        .where(F.shiftrightunsigned(F.col("_h"), 11) / F.lit(float(2**53)) < F.col("_rate"))
+    )
     w = Window.partitionBy("source", "tree").orderBy("_h", *ROW_KEY[1:])
     picked = cand.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") <= F.col("psi"))
     return picked.select("source", "tree", "psi", "_h", *features)
