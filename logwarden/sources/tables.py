@@ -18,11 +18,25 @@ def table_path(tables_dir: str, name: str) -> str:
     return os.path.join(tables_dir, f"{name}.parquet")
 
 
+def spread_small_scan(df: DataFrame) -> DataFrame:
+    """Rebalance a scan that yields fewer tasks than the cluster has cores.
+
+    Line files are parsed with regular expressions, which is CPU work; a
+    file stored as one large row group would otherwise be parsed by a single
+    task. A scan over many files already has enough partitions and is left
+    as it is, so large inputs are never reshuffled.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_line_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """One of access_lines, auth_lines, winevent_lines."""
     if name not in LINE_TABLES:
         raise ValueError(f"not a line table: {name}")
-    return spark.read.schema(LINE_SCHEMA).parquet(table_path(tables_dir, name))
+    return spread_small_scan(spark.read.schema(LINE_SCHEMA).parquet(table_path(tables_dir, name)))
 
 
 def read_log_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
