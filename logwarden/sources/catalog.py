@@ -91,10 +91,13 @@ def source_lines(line_tables: dict[str, DataFrame], plan: SourcePlan, parser: st
     return line_tables[TABLE_OF_PARSER[parser]].where(F.col("source").isin(*names))
 
 
-def parse_lines(lines: DataFrame, parser: str, year: int = 2026) -> DataFrame:
-    """Clean, drop blank and comment lines, and parse with the parser's grammar."""
+def parse_lines(lines: DataFrame, parser: str, year: int = 2026, carry=()) -> DataFrame:
+    """Clean, drop blank and comment lines, and parse with the parser's grammar.
+
+    ``carry`` names line columns (such as received_at) kept beside the event columns.
+    """
     content = with_clean_line(lines.where(is_content_raw(F.col("line"))))
-    return grammars.PARSERS[parser](content, year)
+    return grammars.PARSERS[parser](content, year, carry)
 
 
 def parse_sources(
@@ -102,6 +105,7 @@ def parse_sources(
     log_sources: DataFrame,
     year: int = 2026,
     plan: SourcePlan | None = None,
+    carry=(),
 ) -> DataFrame:
     """Typed events of every loaded source, one per matching line row.
 
@@ -114,7 +118,7 @@ def parse_sources(
     for parser in KNOWN_PARSERS:
         lines = source_lines(line_tables, plan, parser)
         if lines is not None:
-            parts.append(parse_lines(lines, parser, year))
+            parts.append(parse_lines(lines, parser, year, carry))
     if not parts:
         return _empty_events(line_tables)
     return reduce(DataFrame.unionByName, parts)

@@ -54,8 +54,8 @@ WINDOWS_ACTIONS = {
 }
 
 
-def _events(df: DataFrame, fields: dict[str, Column]) -> DataFrame:
-    """Project to the full event schema, null where a format lacks a column."""
+def _events(df: DataFrame, fields: dict[str, Column], carry=()) -> DataFrame:
+    """Project to the full event schema, null where a format lacks a column, plus ``carry`` columns."""
     cols = []
     for name, dtype in EVENT_FIELDS:
         if name in fields:
@@ -64,10 +64,10 @@ def _events(df: DataFrame, fields: dict[str, Column]) -> DataFrame:
             cols.append(F.col(name).cast(dtype).alias(name))
         else:
             cols.append(F.lit(None).cast(dtype).alias(name))
-    return df.select(*cols)
+    return df.select(*cols, *carry)
 
 
-def _matched(lines: DataFrame, line_col: str, pattern: str, groups: int) -> DataFrame:
+def _matched(lines: DataFrame, line_col: str, pattern: str, groups: int, carry=()) -> DataFrame:
     """Matching lines with their capture groups in ``_g`` and the text in ``_line``.
 
     Times are cut from ``_line`` with plain string functions rather than from
@@ -76,7 +76,7 @@ def _matched(lines: DataFrame, line_col: str, pattern: str, groups: int) -> Data
     """
     line = F.col(line_col)
     return lines.where(line.rlike(pattern)).select(
-        "source", "file_path", "line_no", line.alias("_line"),
+        "source", "file_path", "line_no", *carry, line.alias("_line"),
         F.array(*[F.regexp_extract(line, pattern, i) for i in range(1, groups + 1)]).alias("_g"),
     )
 
@@ -110,7 +110,7 @@ def access_time_utc(text: Column) -> Column:
     return F.when(text.rlike(ACCESS_OFFSET), parse_with_offset(one_space, ACCESS_TIME_PATTERN))
 
 
-def parse_access(lines: DataFrame, line_col: str = "clean", to_utc: bool = False) -> DataFrame:
+def parse_access(lines: DataFrame, line_col: str = "clean", to_utc: bool = False, carry=()) -> DataFrame:
     """Web access lines to events (log_type 'apache_access').
 
     method is the first request token, else 'UNKNOWN'; path the second, else
@@ -118,7 +118,7 @@ def parse_access(lines: DataFrame, line_col: str = "clean", to_utc: bool = False
     wall-clock time is shifted by the line's zone offset, and a missing or
     malformed offset gives a null time.
     """
-    m = _matched(lines, line_col, ACCESS_PATTERN, ACCESS_GROUPS)
+    m = _matched(lines, line_col, ACCESS_PATTERN, ACCESS_GROUPS, carry)
     tokens = F.split(F.trim(_g(5), F.lit(WHITE_SPACE)), r"(?U)\s+")
     user, size = _g(3), _g(7)
     ts_text = access_time_text(F.col("_line"))
@@ -135,6 +135,7 @@ def parse_access(lines: DataFrame, line_col: str = "clean", to_utc: bool = False
             "status": _g(6).try_cast("int"),
             "bytes_sent": F.when(size == "-", F.lit(0)).otherwise(size.try_cast("bigint")),
         },
+        carry,
     )
 
 
@@ -148,12 +149,12 @@ def ssh_time(month: Column, day: Column, clock: Column, year: int) -> Column:
     return F.when(text.rlike(SSH_TIME), parse_wall_clock(stamped, "yyyy MMM d H:m:s"))
 
 
-def parse_ssh(lines: DataFrame, year: int, line_col: str = "clean") -> DataFrame:
+def parse_ssh(lines: DataFrame, year: int, line_col: str = "clean", carry=()) -> DataFrame:
     """SSH auth lines to failed_login / accepted_login events (log_type 'ssh_auth').
 
     Other sshd messages, cron, sudo, PAM and ISO-stamped lines give no event.
     """
-    m = _matched(lines, line_col, SSH_PATTERN, SSH_GROUPS)
+    m = _matched(lines, line_col, SSH_PATTERN, SSH_GROUPS, carry)
     failed = _g(5) == "Failed"
     stamp = F.split(F.col("_line"), r"(?U)\s+", 4)
     return _events(
@@ -168,6 +169,7 @@ def parse_ssh(lines: DataFrame, year: int, line_col: str = "clean") -> DataFrame
             "source_ip": _g(10),
             "port": _g(11).try_cast("int"),
         },
+        carry,
     )
 
 
@@ -188,7 +190,7 @@ def windows_action(event_id: Column) -> Column:
     return expr.otherwise("unknown")
 
 
-def parse_windows(lines: DataFrame, strict: bool = False, line_col: str = "clean") -> DataFrame:
+def parse_windows(lines: DataFrame, strict: bool = False, line_col: str = "clean", carry=()) -> DataFrame:
     """Windows security export lines to events (log_type 'windows_event').
 
     The description may be double-quoted or bare; ``strict`` accepts only the
@@ -196,7 +198,7 @@ def parse_windows(lines: DataFrame, strict: bool = False, line_col: str = "clean
     byte-order mark, give no event.
     """
     pattern = WINDOWS_STRICT if strict else WINDOWS_PATTERN
-    m = _matched(lines, line_col, pattern, WINDOWS_GROUPS)
+    m = _matched(lines, line_col, pattern, WINDOWS_GROUPS, carry)
     event_id = _g(3).try_cast("int")
     stamp = F.split(F.substring_index(F.col("_line"), ",", 1), r"(?U)\s+", 2)
     return _events(
@@ -210,6 +212,7 @@ def parse_windows(lines: DataFrame, strict: bool = False, line_col: str = "clean
             "account": _g(7),
             "action": windows_action(event_id),
         },
+        carry,
     )
 
 
@@ -228,9 +231,9 @@ def event_time(parser: str, line: Column, year: int) -> Column:
 
 
 PARSERS = {
-    "apache": lambda lines, year: parse_access(lines),
-    "ssh": lambda lines, year: parse_ssh(lines, year),
-    "windows": lambda lines, year: parse_windows(lines),
+    "apache": lambda lines, year, carry=(): parse_access(lines, carry=carry),
+    "ssh": lambda lines, year, carry=(): parse_ssh(lines, year, carry=carry),
+    "windows": lambda lines, year, carry=(): parse_windows(lines, carry=carry),
 }
 
 GRAMMARS = {

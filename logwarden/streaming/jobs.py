@@ -1,0 +1,219 @@
+"""Streaming jobs over line streams: events, closed-bucket counts and rules, scoring, alert dedup."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from .._workers import ship_by_value
+from ..functions.timefmt import bucket_start, epoch_micros
+from ..operators import alerts as al
+from ..operators import features as fe
+from ..operators import forest as fo
+from ..operators.statistical import zscore_column
+from ..schemas import EVENT_COLUMNS
+from ..sources import catalog
+
+ship_by_value(__name__)
+
+LINE_KEY = ["file_path", "line_no"]
+
+
+def stream_events(streams: dict[str, DataFrame], log_sources: DataFrame, year: int = 2026,
+                  dedup_horizon: str = "1 day") -> DataFrame:
+    """Events of loaded sources; a replayed copy arriving later adds nothing.
+
+    Copies are de-duplicated on (file_path, line_no) with state kept for
+    ``dedup_horizon`` of arrival time.
+    """
+    ev = catalog.parse_sources(streams, log_sources, year, carry=("received_at",))
+    return (
+        ev.withColumn("_arrived", F.col("received_at").cast("timestamp"))
+        .withWatermark("_arrived", dedup_horizon)
+        .dropDuplicatesWithinWatermark(LINE_KEY)
+        .select(*EVENT_COLUMNS)
+    )
+
+
+def closing_events(streams: dict[str, DataFrame], log_sources: DataFrame, window_minutes: int,
+                   lateness_minutes: int = 60, clock_skew_minutes: int = 180, year: int = 2026) -> DataFrame:
+    """Events with their bucket, on-time flag and close time, watermarked on the close time.
+
+    ``clock_skew_minutes`` bounds how far an event's own time may run ahead of
+    its arrival (hosts logging in a zone east of the collector); the
+    watermark delay covers it, so no on-time event is ever behind it.
+    """
+    ev = catalog.parse_sources(streams, log_sources, year, carry=("received_at",))
+    bucket = bucket_start(F.col("timestamp"), window_minutes)
+    close = F.timestamp_add("MINUTE", F.lit(window_minutes + lateness_minutes), bucket)
+    delay = window_minutes + lateness_minutes + clock_skew_minutes
+    return (
+        ev.withColumn("bucket", bucket)
+        .withColumn("on_time", F.col("timestamp").isNotNull() & (F.col("received_at") <= close))
+        .withColumn("_close", F.greatest(F.coalesce(close, F.col("received_at")), F.col("received_at")).cast("timestamp"))
+        .withWatermark("_close", f"{delay} minutes")
+    )
+
+
+def _on_time_unique(ev: DataFrame) -> DataFrame:
+    """On-time events, each line once (copies share their close time)."""
+    return ev.where(F.col("on_time")).dropDuplicates([*LINE_KEY, "_close"])
+
+
+def late_events(ev: DataFrame) -> DataFrame:
+    """Events dropped as late (a side output), one row per line."""
+    return ev.where(F.col("timestamp").isNotNull() & ~F.col("on_time")).select("source", *LINE_KEY)
+
+
+def stream_counts(ev: DataFrame, key: str) -> DataFrame:
+    """Closed-bucket counts per (source, bucket, key) of on-time events."""
+    return (
+        _on_time_unique(ev).where(F.col(key).isNotNull())
+        .groupBy("source", "_close", "bucket", key)
+        .agg(F.count(F.lit(1)).alias("event_count"))
+        .select("source", F.col("bucket").alias("timestamp"), key, "event_count")
+    )
+
+
+def stream_brute_force(ev: DataFrame, threshold: int = 10, window_minutes: int = 5) -> DataFrame:
+    n = F.col("event_count")
+    counts = stream_counts(ev.where(F.col("action") == "failed_login"), "source_ip")
+    return counts.where(n > F.lit(threshold)).select(
+        "source",
+        F.lit("brute_force_login").alias("alert_type"),
+        F.when(n > F.lit(2 * threshold), "CRITICAL").otherwise("HIGH").alias("severity"),
+        "timestamp", "source_ip", "event_count",
+        F.lit(threshold).cast("bigint").alias("threshold"),
+        F.format_string("Detected %d failed logins from %s in %d min", n, F.col("source_ip"),
+                        F.lit(window_minutes)).alias("description"),
+    )
+
+
+def stream_port_scan(ev: DataFrame, threshold: int = 50) -> DataFrame:
+    """Exact distinct ports per closed hour bucket (a set of ports per group in state)."""
+    u = F.col("unique_ports")
+    grouped = (
+        _on_time_unique(ev).where(F.col("source_ip").isNotNull())
+        .groupBy("source", "_close", "bucket", "source_ip")
+        .agg(F.size(F.collect_set("port")).cast("bigint").alias("unique_ports"),
+             F.count(F.lit(1)).alias("total_connections"))
+    )
+    return grouped.where(u > F.lit(threshold)).select(
+        "source", F.lit("port_scan").alias("alert_type"), F.lit("HIGH").alias("severity"),
+        F.col("bucket").alias("timestamp"), "source_ip", "unique_ports", "total_connections",
+        F.format_string("Potential port scan: %d unique ports from %s", u, F.col("source_ip")).alias("description"),
+    )
+
+
+def stream_http_error_spike(ev: DataFrame, threshold: int = 50, window_minutes: int = 5) -> DataFrame:
+    st = F.col("status")
+    n = F.col("error_count")
+    grouped = (
+        _on_time_unique(ev).where(st.isNotNull())
+        .groupBy("source", "_close", "bucket")
+        .agg(F.count_if((st >= 400) & (st <= 599)).alias("error_count"))
+    )
+    return grouped.where(n > F.lit(threshold)).select(
+        "source", F.lit("http_error_spike").alias("alert_type"), F.lit("WARNING").alias("severity"),
+        F.col("bucket").alias("timestamp"), "error_count", F.lit(threshold).cast("bigint").alias("threshold"),
+        F.format_string("Detected %d HTTP errors in %d min", n, F.lit(window_minutes)).alias("description"),
+    )
+
+
+def score_stream_zscore(counts: DataFrame, baseline: DataFrame, threshold: float = 3.0) -> DataFrame:
+    """Stream rows scored against a per-source (mean, std) baseline learnt in batch."""
+    # The baseline has one row per source.
+    j = counts.join(F.broadcast(baseline.select("source", "mean", "std")), "source", "left")
+    z = zscore_column(F.col("event_count"), F.col("mean"), F.col("std"))
+    return j.select(
+        "source", "timestamp", "source_ip", "event_count", z.alias("z_score"),
+        F.coalesce(F.abs(z) > F.lit(threshold), F.lit(False)).alias("is_anomaly"),
+    )
+
+
+def score_stream_forest(counts: DataFrame, scaling: DataFrame, nodes: DataFrame, cutoffs: DataFrame) -> DataFrame:
+    """Stream rows scored with a stored forest (scaling, nodes and cut-off fitted in batch)."""
+    scaled = fe.apply_scaling(fe.time_features(counts), scaling)
+    feats = fo.FEATURE_COLUMNS
+    forest = counts.sparkSession.sparkContext.broadcast(fo.forest_arrays(nodes.toPandas()))
+
+    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        f = forest.value
+        for pdf in batches:
+            out = np.full(len(pdf), np.nan)
+            x = pdf[feats].to_numpy(dtype=float)
+            for source, idx in pdf.groupby("source").indices.items():
+                if source in f:
+                    trees, psi = f[source]
+                    out[idx] = fo.anomaly_scores(trees, psi, x[idx])
+            yield pdf.assign(anomaly_score=out)
+
+    schema = ("source string, timestamp timestamp_ntz, source_ip string, event_count bigint, "
+              "hour_of_day int, day_of_week int, z_event_count double, z_hour double, z_weekday double, "
+              "anomaly_score double")
+    with_scores = scaled.mapInPandas(score, schema)
+    return fo.label(with_scores, cutoffs).select(*fo.OUTPUT)
+
+
+# ---------------------------------------------------------------- alert de-duplication
+
+DEDUP_OUT = (
+    "source string, alert_type string, severity string, rule_severity string, timestamp timestamp_ntz, "
+    "source_ip string, details string, context string, count_source_ip string"
+)
+DEDUP_STATE = "last_kept bigint"
+
+
+def _dedup_fold(window_micros: int):
+    def fold(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        pdf = pd.concat(list(batches), ignore_index=True)
+        pdf = pdf.sort_values(["_t", "source", "count_source_ip"], kind="mergesort", na_position="first")
+        last = state.get[0] if state.exists else None
+        keep = np.zeros(len(pdf), dtype=bool)
+        for i, t in enumerate(pdf["_t"].to_numpy(dtype=np.int64)):
+            if last is None or t - last >= window_micros:
+                keep[i] = True
+                last = int(t)
+        state.update((last,))
+        yield pdf.loc[keep, [c.split()[0] for c in DEDUP_OUT.split(", ")]]
+
+    return fold
+
+
+def stream_dedup(alerts: DataFrame, window_seconds: int = 300) -> DataFrame:
+    """Kept alerts per (alert_type, source_ip), state = last kept time of the key.
+
+    Findings of one key arrive in bucket order, since buckets close in order
+    of their end; within a micro-batch they are sorted as in the batch job.
+    """
+    prepared = alerts.select(
+        "source", "alert_type", "severity", "rule_severity", "timestamp", "source_ip",
+        F.to_json("details").alias("details"), F.to_json("context").alias("context"), "count_source_ip",
+        F.coalesce(F.col("source_ip"), F.lit("")).alias("_ip"), F.col("source_ip").isNull().alias("_ip_null"),
+        epoch_micros(F.col("timestamp")).alias("_t"),
+    )
+    kept = prepared.groupBy("alert_type", "_ip_null", "_ip").applyInPandasWithState(
+        _dedup_fold(int(window_seconds) * 1_000_000), DEDUP_OUT, DEDUP_STATE, "append", GroupStateTimeout.NoTimeout,
+    )
+    return kept.select(
+        "source", "alert_type", "severity", "rule_severity", "timestamp", "source_ip",
+        F.from_json("details", "map<string,string>").alias("details"),
+        F.from_json("context", "map<string,string>").alias("context"),
+        "count_source_ip",
+    )
+
+
+def stream_findings_to_alerts(findings: DataFrame) -> DataFrame:
+    return al.findings_to_alerts(findings)
+
+
+def replay_safe_alert_id(alerts: DataFrame) -> DataFrame:
+    """alert_id from a hash of the alert's identity: unique and the same on every replay."""
+    ident = F.concat_ws("|", "source", "alert_type", F.col("timestamp").cast("string"),
+                        F.coalesce("count_source_ip", F.lit("")), F.coalesce("source_ip", F.lit("")))
+    return alerts.withColumn("alert_id", F.concat(F.lit("ALERT_"), F.substring(F.sha2(ident, 256), 1, 16)))
