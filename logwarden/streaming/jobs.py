@@ -54,26 +54,44 @@ def closing_events(streams: dict[str, DataFrame], log_sources: DataFrame, window
     delay = window_minutes + lateness_minutes + clock_skew_minutes
     return (
         ev.withColumn("bucket", bucket)
-        .withColumn("on_time", F.col("timestamp").isNotNull() & (F.col("received_at") <= close))
+        .withColumn("_bucket_close", close.cast("timestamp"))
         .withColumn("_close", F.greatest(F.coalesce(close, F.col("received_at")), F.col("received_at")).cast("timestamp"))
         .withWatermark("_close", f"{delay} minutes")
     )
 
 
-def _on_time_unique(ev: DataFrame) -> DataFrame:
-    """On-time events, each line once (copies share their close time)."""
-    return ev.where(F.col("on_time")).dropDuplicates([*LINE_KEY, "_close"])
+def after_clock(ev: DataFrame, cond) -> DataFrame:
+    """Filter applied above the watermark.
+
+    Spark moves a filter below the watermark unless it reads the watermark
+    column; every line, late or filtered out, must first move the clock, or
+    the last buckets would never close. Each condition therefore reads it.
+    """
+    return ev.where(F.when(F.col("_close").isNotNull(), cond).otherwise(F.lit(False)))
+
+
+def _on_time(ev: DataFrame):
+    # On time exactly when the line arrived by the bucket's close time.
+    return F.col("_close") == F.col("_bucket_close")
+
+
+def _on_time_unique(ev: DataFrame, cond=None) -> DataFrame:
+    """On-time events (meeting ``cond``), each line once (copies share their close time)."""
+    keep = _on_time(ev) if cond is None else _on_time(ev) & cond
+    return after_clock(ev, keep).dropDuplicates([*LINE_KEY, "_close"])
 
 
 def late_events(ev: DataFrame) -> DataFrame:
     """Events dropped as late (a side output), one row per line."""
-    return ev.where(F.col("timestamp").isNotNull() & ~F.col("on_time")).select("source", *LINE_KEY)
+    late = F.col("timestamp").isNotNull() & (F.col("_close") > F.col("_bucket_close"))
+    return after_clock(ev, late).select("source", *LINE_KEY, "_close")
 
 
-def stream_counts(ev: DataFrame, key: str) -> DataFrame:
-    """Closed-bucket counts per (source, bucket, key) of on-time events."""
+def stream_counts(ev: DataFrame, key: str, cond=None) -> DataFrame:
+    """Closed-bucket counts per (source, bucket, key) of on-time events (meeting ``cond``)."""
+    cond = F.col(key).isNotNull() if cond is None else F.col(key).isNotNull() & cond
     return (
-        _on_time_unique(ev).where(F.col(key).isNotNull())
+        _on_time_unique(ev, cond)
         .groupBy("source", "_close", "bucket", key)
         .agg(F.count(F.lit(1)).alias("event_count"))
         .select("source", F.col("bucket").alias("timestamp"), key, "event_count")
@@ -82,7 +100,7 @@ def stream_counts(ev: DataFrame, key: str) -> DataFrame:
 
 def stream_brute_force(ev: DataFrame, threshold: int = 10, window_minutes: int = 5) -> DataFrame:
     n = F.col("event_count")
-    counts = stream_counts(ev.where(F.col("action") == "failed_login"), "source_ip")
+    counts = stream_counts(ev, "source_ip", F.col("action") == "failed_login")
     return counts.where(n > F.lit(threshold)).select(
         "source",
         F.lit("brute_force_login").alias("alert_type"),
@@ -98,7 +116,7 @@ def stream_port_scan(ev: DataFrame, threshold: int = 50) -> DataFrame:
     """Exact distinct ports per closed hour bucket (a set of ports per group in state)."""
     u = F.col("unique_ports")
     grouped = (
-        _on_time_unique(ev).where(F.col("source_ip").isNotNull())
+        _on_time_unique(ev, F.col("source_ip").isNotNull())
         .groupBy("source", "_close", "bucket", "source_ip")
         .agg(F.size(F.collect_set("port")).cast("bigint").alias("unique_ports"),
              F.count(F.lit(1)).alias("total_connections"))
@@ -114,7 +132,7 @@ def stream_http_error_spike(ev: DataFrame, threshold: int = 50, window_minutes:
     st = F.col("status")
     n = F.col("error_count")
     grouped = (
-        _on_time_unique(ev).where(st.isNotNull())
+        _on_time_unique(ev, st.isNotNull())
         .groupBy("source", "_close", "bucket")
         .agg(F.count_if((st >= 400) & (st <= 599)).alias("error_count"))
     )

@@ -45,7 +45,8 @@ def _closing(spark, landing_dir, tables_dir, w):
 
 def late_counts(spark: SparkSession, landing_dir: str, tables_dir: str, out_dir: str, w: int = 5) -> DataFrame:
     """Side output: late events per source (lines arriving more than the lateness after their bucket)."""
-    late = sj.late_events(_closing(spark, landing_dir, tables_dir, w)).dropDuplicates(["file_path", "line_no"])
+    late = sj.late_events(_closing(spark, landing_dir, tables_dir, w)).dropDuplicates(
+        ["file_path", "line_no", "_close"]).drop("_close")
     rows = _run(late, out_dir, f"late_w{w}")
     return rows.groupBy("source").agg(F.count(F.lit(1)).alias("late_events"))
 

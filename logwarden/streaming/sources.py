@@ -32,17 +32,41 @@ def run_to_folder(df: DataFrame, sink: str, checkpoint: str, output_mode: str =
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(os.path.join(sink, f"batch={batch_id:012d}"))
 
-    query = (
-        df.writeStream.outputMode(output_mode)
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(write)
-        .trigger(availableNow=True)
-        .start()
-    )
+    def start(trigger: dict):
+        return (
+            df.writeStream.outputMode(output_mode)
+            .option("checkpointLocation", checkpoint)
+            .foreachBatch(write)
+            .trigger(**trigger)
+            .start()
+        )
+
+    query = start({"availableNow": True})
     query.awaitTermination()
+    # The last batch moves the watermark; buckets it closes are emitted by the
+    # next (data-less) batch, which a processing-time trigger runs.
+    query = start({"processingTime": "100 milliseconds"})
+    try:
+        query.processAllAvailable()
+        _wait_for_idle_batch(query)
+    finally:
+        query.stop()
     return read_folder(spark, sink, df.schema)
 
 
+def _wait_for_idle_batch(query, attempts: int = 50) -> None:
+    """Wait until a trigger finds neither new data nor a watermark change to act on."""
+    import time
+
+    for _ in range(attempts):
+        status = query.status
+        if not status["isDataAvailable"] and not status["isTriggerActive"]:
+            recent = query.recentProgress
+            if recent and recent[-1].get("numInputRows", 0) == 0:
+                return
+        time.sleep(0.2)
+
+
 def read_folder(spark: SparkSession, sink: str, schema) -> DataFrame:
     if not path_exists(spark, sink):
         return spark.createDataFrame([], schema)
