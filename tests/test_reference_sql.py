@@ -1,6 +1,5 @@
 """Each job with reference SQL equals DuckDB's answer over the same tables."""
 
-import math
 import os
 
 import duckdb
@@ -26,14 +25,21 @@ def duck(tables_dir):
     return con
 
 
+def _plain(v):
+    """One spelling per value: None for every kind of missing, rounded floats, ints for whole floats."""
+    if v is None or (not isinstance(v, (list, dict, tuple)) and pd.isna(v)):
+        return None
+    if isinstance(v, float):
+        return int(v) if v.is_integer() and abs(v) < 2**53 else round(v, 6)
+    return v
+
+
 def _norm(df: pd.DataFrame) -> pd.DataFrame:
     df = df.copy()
     for c in df.columns:
         if "datetime" in str(df[c].dtype):
             df[c] = df[c].astype("datetime64[us]")
-        df[c] = df[c].map(lambda v: None if v is None or (isinstance(v, float) and math.isnan(v))
-                          else (round(float(v), 6) if isinstance(v, float) else v))
-        df[c] = df[c].map(lambda v: None if v is pd.NaT else v)
+        df[c] = df[c].astype(object).map(_plain)
     key = [df[c].map(lambda v: (v is not None, str(v))) for c in df.columns]
     order = sorted(range(len(df)), key=lambda i: tuple(k.iloc[i] for k in key))
     return df.iloc[order].reset_index(drop=True)
@@ -47,5 +53,5 @@ def test_job_matches_reference_sql(spark, duck, tables_dir, name):
     got = _norm(got)
     assert len(got) == len(expected) > 0
     for c in expected.columns:
-        a, b = list(got[c]), list(expected[c])
+        a, b = [_plain(v) for v in got[c]], [_plain(v) for v in expected[c]]
         assert a == b, f"column {c} differs"
