@@ -22,7 +22,7 @@ from .operators.heavy_hitters import approx_heavy_hitter_ips as _heavy_hitters
 from .plans import detection as dp
 from .plans import maintenance as mt
 from .plans import run as rn
-from .session import work_dir
+from .session import materialize, work_dir
 from .functions.text import is_content_raw
 from .sources import catalog, grammars, lines as ln, store as sto
 from .sources.tables import LogTables
@@ -50,13 +50,25 @@ def distinct_events(spark: SparkSession, tables_dir: str, year: int = DEFAULT_YE
     return catalog.ingest_sources(t.line_tables(), t.log_sources, year)
 
 
+DETECTOR_COLUMNS = ["source", "file_path", "line_no", "timestamp", "source_ip", "action", "port", "status"]
+
+
+def detector_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The event columns the detectors read, parsed once and written to the checkpoint folder.
+
+    Jobs that run several detectors over the same events read this narrow
+    table instead of parsing the raw lines once per detector.
+    """
+    return materialize(events(spark, tables_dir).select(*DETECTOR_COLUMNS).distinct())
+
+
 def _counts(spark, tables_dir, w=5):
     return ts.counts_by_ip(events(spark, tables_dir), w)
 
 
 def _run_alerts(spark, tables_dir) -> DataFrame:
     """Rule and statistical alerts of a run, de-duplicated and numbered."""
-    return dp.run_alerts(events(spark, tables_dir), include_statistical=True)
+    return dp.run_alerts(detector_events(spark, tables_dir), include_statistical=True)
 
 
 def _reported(spark, tables_dir, min_severity="WARNING") -> DataFrame:
@@ -203,7 +215,7 @@ def standardize_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def detection_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return dp.detection_matrix(events(spark, tables_dir))
+    return dp.detection_matrix(detector_events(spark, tables_dir))
 
 
 # ---------------------------------------------------------------- forest
@@ -244,7 +256,7 @@ def approx_port_scan(spark: SparkSession, tables_dir: str, threshold: int = 50,
 
 
 def rule_findings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rules.rule_findings(events(spark, tables_dir))
+    return rules.rule_findings(detector_events(spark, tables_dir))
 
 
 def http_error_spike(spark: SparkSession, tables_dir: str, threshold: int = 50, w: int = 5) -> DataFrame:
@@ -274,7 +286,7 @@ def anomalies_to_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _all_alerts(spark, tables_dir) -> DataFrame:
-    ev = events(spark, tables_dir)
+    ev = detector_events(spark, tables_dir)
     return al.findings_to_alerts(rules.rule_findings(ev)).unionByName(
         al.anomalies_to_alerts(dp.statistical_detection(ev))
     )
