@@ -158,6 +158,9 @@ def score_stream_forest(counts: DataFrame, scaling: DataFrame, nodes: DataFrame,
     """Stream rows scored with a stored forest (scaling, nodes and cut-off fitted in batch)."""
     scaled = fe.apply_scaling(fe.time_features(counts), scaling)
     feats = fo.FEATURE_COLUMNS
+    n_nodes = nodes.count()
+    if n_nodes > fo.MAX_FOREST_NODES:
+        raise ValueError(f"forest of {n_nodes} nodes is too large to broadcast")
     forest = counts.sparkSession.sparkContext.broadcast(fo.forest_arrays(nodes.toPandas()))
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

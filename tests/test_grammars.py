@@ -1,4 +1,8 @@
-"""Line cleaning and the three grammars on hand-made lines."""
+"""Line cleaning and the three grammars on hand-made lines.
+
+Every log line here is made up for the tests: addresses, hosts and user names
+are invented, and the U+FFFD marks and cut-off lines imitate corrupted input.
+"""
 
 import datetime as dt
 

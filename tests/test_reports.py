@@ -1,4 +1,4 @@
-"""JSON, CSV, digest and chat reports, and the report writer."""
+"""JSON, CSV, digest and chat reports, and the report writer (alerts are made up for the tests)."""
 
 import csv
 import glob
