@@ -2,6 +2,8 @@
 
 Every rule is one grouped aggregate followed by a filter, so Spark combines
 per task before the shuffle (a hot address adds one partial row per task).
+Rows without a time or address are left out by counting only complete rows,
+not by filtering parsed columns (see ``timeseries.counts_by_key``).
 Rules compare strictly (count > threshold); a burst split across a bucket
 boundary can stay under the threshold in both buckets.
 """
@@ -22,10 +24,6 @@ FINDING_COLUMNS = [
 ]
 
 
-def _timed(events: DataFrame) -> DataFrame:
-    return events.where(F.col("timestamp").isNotNull())
-
-
 def brute_force(events: DataFrame, threshold: int = 10, window_minutes: int = 5) -> DataFrame:
     """Addresses with more than ``threshold`` failed logins in one bucket of a source.
 
@@ -34,11 +32,10 @@ def brute_force(events: DataFrame, threshold: int = 10, window_minutes: int = 5)
     n = F.col("event_count")
     return (
         distinct_lines(
-            _timed(events).where((F.col("action") == "failed_login") & F.col("source_ip").isNotNull()),
-            "source", _bucket(window_minutes), "source_ip",
+            events.where(F.col("action") == "failed_login"), "source", _bucket(window_minutes), "source_ip",
         )
         .groupBy("source", "timestamp", "source_ip")
-        .agg(F.count(F.lit(1)).alias("event_count"))
+        .agg(F.count_if(_complete("source_ip")).alias("event_count"))
         .where(n > F.lit(threshold))
         .select(
             "source",
@@ -69,14 +66,20 @@ def _port_scan_from(grouped: DataFrame, threshold: int) -> DataFrame:
     )
 
 
+def _complete(*cols):
+    cond = F.col("timestamp").isNotNull()
+    for c in cols:
+        cond = cond & F.col(c).isNotNull()
+    return cond
+
+
 def _bucket(window_minutes: int):
     return bucket_start(F.col("timestamp"), window_minutes).alias("timestamp")
 
 
 def _per_ip_bucket(events: DataFrame, window_minutes: int):
     return distinct_lines(
-        _timed(events).where(F.col("source_ip").isNotNull()),
-        "source", _bucket(window_minutes), "source_ip", "port",
+        events, "source", _bucket(window_minutes), "source_ip", "port",
     ).groupBy("source", "timestamp", "source_ip")
 
 
@@ -84,9 +87,9 @@ def port_scan(events: DataFrame, threshold: int = 50, window_minutes: int = 60)
     """Addresses using more than ``threshold`` distinct client ports in one bucket (severity HIGH)."""
     grouped = _per_ip_bucket(events, window_minutes).agg(
         F.count_distinct("port").alias("unique_ports"),
-        F.count(F.lit(1)).alias("total_connections"),
+        F.count_if(_complete("source_ip")).alias("total_connections"),
     )
-    return _port_scan_from(grouped, threshold)
+    return _port_scan_from(grouped.where(F.col("total_connections") > 0), threshold)
 
 
 def approx_port_scan(
@@ -95,9 +98,9 @@ def approx_port_scan(
     """port_scan with HyperLogLog++ distinct-port estimates (relative std ``rsd``)."""
     grouped = _per_ip_bucket(events, window_minutes).agg(
         F.approx_count_distinct("port", rsd).alias("unique_ports"),
-        F.count(F.lit(1)).alias("total_connections"),
+        F.count_if(_complete("source_ip")).alias("total_connections"),
     )
-    return _port_scan_from(grouped, threshold)
+    return _port_scan_from(grouped.where(F.col("total_connections") > 0), threshold)
 
 
 def rule_findings(
@@ -144,9 +147,9 @@ def http_error_spike(events: DataFrame, threshold: int = 50, window_minutes: int
     st = F.col("status")
     n = F.col("error_count")
     return (
-        distinct_lines(_timed(events).where(st.isNotNull()), "source", _bucket(window_minutes), "status")
+        distinct_lines(events, "source", _bucket(window_minutes), "status")
         .groupBy("source", "timestamp")
-        .agg(F.count_if((st >= 400) & (st <= 599)).alias("error_count"))
+        .agg(F.count_if(_complete("status") & (st >= 400) & (st <= 599)).alias("error_count"))
         .where(n > F.lit(threshold))
         .select(
             "source",
@@ -162,10 +165,10 @@ def http_error_spike(events: DataFrame, threshold: int = 50, window_minutes: int
 
 def _surge(events: DataFrame, distinct_ips, threshold: int, window_minutes: int) -> DataFrame:
     return (
-        distinct_lines(_timed(events), "source", _bucket(window_minutes), "source_ip")
+        distinct_lines(events, "source", _bucket(window_minutes), "source_ip")
         .groupBy("source", "timestamp")
-        .agg(distinct_ips.alias("unique_ips"), F.count(F.lit(1)).alias("events"))
-        .where(F.col("unique_ips") > F.lit(threshold))
+        .agg(distinct_ips.alias("unique_ips"), F.count_if(_complete()).alias("events"))
+        .where((F.col("events") > 0) & (F.col("unique_ips") > F.lit(threshold)))
         .select(
             "source",
             F.lit("unique_ip_surge").alias("alert_type"),

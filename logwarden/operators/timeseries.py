@@ -24,12 +24,19 @@ def distinct_lines(events: DataFrame, *cols) -> DataFrame:
 
 
 def counts_by_key(events: DataFrame, key: str, window_minutes: int = 5) -> DataFrame:
-    """Events per (source, bucket start, key); null times and null keys are left out."""
-    timed = events.where(F.col("timestamp").isNotNull() & F.col(key).isNotNull())
+    """Events per (source, bucket start, key); null times and null keys are left out.
+
+    Rows with a null time or key are dropped by counting only complete rows
+    and keeping groups with a count, rather than by a filter on the parsed
+    columns: such a filter is pushed down to the scan with the whole parse
+    expression copied into it, which would parse every line twice.
+    """
+    complete = F.col("timestamp").isNotNull() & F.col(key).isNotNull()
     return (
-        distinct_lines(timed, "source", bucket_start(F.col("timestamp"), window_minutes).alias("timestamp"), key)
+        distinct_lines(events, "source", bucket_start(F.col("timestamp"), window_minutes).alias("timestamp"), key)
         .groupBy("source", "timestamp", key)
-        .agg(F.count(F.lit(1)).alias("event_count"))
+        .agg(F.count_if(complete).alias("event_count"))
+        .where(F.col("event_count") > 0)
     )
 
 
