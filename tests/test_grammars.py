@@ -121,3 +121,29 @@ def test_source_status_order_of_checks(spark):
         "a": ("loaded", "apache"), "b": ("skipped", None), "c": ("error", None),
         "d": ("disabled", None), "e": ("skipped", None), "f": ("error", None),
     }
+
+
+def test_cleaning_twice_changes_nothing(spark):
+    import random
+
+    rng = random.Random(3)
+    alphabet = [" ", "\t", "\r", "\n", "#", "a", "é", "�", "　", "\xa0", "﻿", "x"]
+    # Made-up strings mixing white space, marks and text.
+    raw = ["".join(rng.choice(alphabet) for _ in range(rng.randrange(0, 12))) for _ in range(300)]
+    df = spark.createDataFrame([(r,) for r in raw], "line string")
+    once = df.select(clean_line(F.col("line")).alias("c"))
+    twice = once.select(clean_line(F.col("c")).alias("c2"), F.col("c"))
+    rows = twice.collect()
+    assert all(r.c == r.c2 for r in rows)
+    assert [r.c for r in rows] == [x.replace("�", "").strip() for x in raw]
+
+
+def test_strict_windows_rows_are_a_subset(spark, data_dir):
+    import os
+
+    from logwarden import jobs
+
+    tables = os.path.join(data_dir, "sf0.001")
+    strict = jobs.ingest_windows_strict(spark, tables)
+    loose = jobs.ingest_windows(spark, tables)
+    assert strict.count() > 0 and strict.exceptAll(loose).count() == 0
