@@ -174,6 +174,42 @@ STATEMENTS = {
                coalesce(raw.rows, 0) - coalesce(per.lines, 0) AS replayed
         FROM loaded_sources s LEFT JOIN per ON per.source = s.source_name
              LEFT JOIN ev ON ev.source = s.source_name LEFT JOIN raw ON raw.source = s.source_name"""),
+    "ingest_windows_strict": (["clean_lines", "windows_events"], f"""
+        SELECT DISTINCT {EVENT_COLS} FROM windows_events w
+        JOIN (SELECT file_path, line_no FROM content_lines
+              WHERE log_table = 'winevent_lines' AND regexp_matches(clean, '{{windows_strict}}')) s
+        USING (file_path, line_no)"""),
+    "ingest_apache_utc": (["clean_lines", "access_events"], """
+        SELECT DISTINCT a.source, a.file_path, a.line_no, a.log_type,
+               CASE WHEN regexp_matches(m.g.tm, '^[0-9]{1,2}/[A-Za-z]{3}/[0-9]{4}:[0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}\s+[+-][0-9]{4}$')
+                    THEN timezone('UTC', try_strptime(regexp_replace(m.g.tm, '\s+', ' ', 'g'), '%d/%b/%Y:%H:%M:%S %z')) END AS timestamp,
+               a.source_ip, a."user", a.action, a.method, a.path, a.status, a.bytes_sent, a.hostname, a.port,
+               a.auth_type, a.event_id, a.description, a.account
+        FROM access_events a JOIN access_match m USING (source, file_path, line_no)"""),
+    "store_events_by_day": (EVENTS, f"""
+        SELECT DISTINCT {EVENT_COLS}, CAST(timestamp AS DATE) AS event_date FROM events"""),
+    "reprocess_date_range": (EVENTS, f"""
+        SELECT DISTINCT {EVENT_COLS}, CAST(timestamp AS DATE) AS event_date FROM events
+        WHERE CAST(timestamp AS DATE) BETWEEN DATE '2026-03-09' AND DATE '2026-03-15'"""),
+    "ingest_resume_after_stop": (EVENTS, f"SELECT DISTINCT {EVENT_COLS} FROM events"),
+    "rule_findings": (EVENTS, """
+        WITH ev AS (SELECT DISTINCT * FROM events WHERE timestamp IS NOT NULL AND source_ip IS NOT NULL),
+        bf AS (SELECT source, make_timestamp(CAST(floor(epoch_us(timestamp) / 300000000) AS BIGINT) * 300000000) AS ts,
+                      source_ip, CAST(count(*) AS BIGINT) AS n
+               FROM ev WHERE action = 'failed_login' GROUP BY ALL),
+        ps AS (SELECT source, make_timestamp(CAST(floor(epoch_us(timestamp) / 3600000000) AS BIGINT) * 3600000000) AS ts,
+                      source_ip, CAST(count(DISTINCT port) AS BIGINT) AS u, CAST(count(*) AS BIGINT) AS n
+               FROM ev GROUP BY ALL)
+        SELECT source, 1 AS rule_order, 'brute_force_login' AS alert_type,
+               CASE WHEN n > 20 THEN 'CRITICAL' ELSE 'HIGH' END AS severity, ts AS timestamp, source_ip,
+               n AS event_count, CAST(10 AS BIGINT) AS threshold, CAST(NULL AS BIGINT) AS unique_ports,
+               CAST(NULL AS BIGINT) AS total_connections,
+               'Detected ' || n || ' failed logins from ' || source_ip || ' in 5 min' AS description
+        FROM bf WHERE n > 10
+        UNION ALL
+        SELECT source, 2, 'port_scan', 'HIGH', ts, source_ip, NULL, NULL, u, n,
+               'Potential port scan: ' || u || ' unique ports from ' || source_ip
+        FROM ps WHERE u > 50"""),
     "apply_retention": """
         SELECT * FROM alert_history WHERE ts > TIMESTAMP '2026-03-30 00:00:00' - INTERVAL 90 DAY""",
 }
@@ -184,7 +220,8 @@ def reference_sql(name: str) -> str:
     if isinstance(st, str):
         return st.strip()
     names, select = st
-    select = select.replace("{access}", _re2(grammars.ACCESS_PATTERN)).replace(
+    select = select.replace("{windows_strict}", _re2(grammars.WINDOWS_STRICT)).replace(
+        "{access}", _re2(grammars.ACCESS_PATTERN)).replace(
         "{ssh}", _re2(grammars.SSH_PATTERN)).replace("{windows}", _re2(grammars.WINDOWS_PATTERN))
     return with_fragments(names, select.strip())
 

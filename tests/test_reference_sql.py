@@ -2,6 +2,8 @@
 
 import os
 
+import datetime as dt
+
 import duckdb
 import pandas as pd
 import pytest
@@ -31,6 +33,8 @@ def _plain(v):
         return None
     if isinstance(v, float):
         return int(v) if v.is_integer() and abs(v) < 2**53 else round(v, 6)
+    if isinstance(v, dt.date):
+        return pd.Timestamp(v)
     return v
 
 
