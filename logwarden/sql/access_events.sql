@@ -1,6 +1,6 @@
 -- Web access events of every content line of access_lines.
 access_match AS (
-  SELECT source, file_path, line_no,
+  SELECT source, file_path, line_no, received_at,
          regexp_extract(clean, '{access}', ['ip', 'ident', 'usr', 'tm', 'req', 'status', 'size']) AS g
   FROM content_lines
   WHERE log_table = 'access_lines' AND regexp_matches(clean, '{access}')
@@ -18,6 +18,6 @@ access_events AS (
          CASE WHEN g.size = '-' THEN 0 ELSE TRY_CAST(g.size AS BIGINT) END AS bytes_sent,
          CAST(NULL AS VARCHAR) AS hostname, CAST(NULL AS INTEGER) AS port,
          CAST(NULL AS VARCHAR) AS auth_type, CAST(NULL AS INTEGER) AS event_id,
-         CAST(NULL AS VARCHAR) AS description, CAST(NULL AS VARCHAR) AS account
+         CAST(NULL AS VARCHAR) AS description, CAST(NULL AS VARCHAR) AS account, received_at
   FROM access_match
 )

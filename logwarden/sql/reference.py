@@ -210,6 +210,12 @@ STATEMENTS = {
         SELECT source, 2, 'port_scan', 'HIGH', ts, source_ip, NULL, NULL, u, n,
                'Potential port scan: ' || u || ' unique ports from ' || source_ip
         FROM ps WHERE u > 50"""),
+    "upsert_bucket_counts": (EVENTS, """
+        SELECT source, make_timestamp(CAST(floor(epoch_us(timestamp) / 300000000) AS BIGINT) * 300000000) AS timestamp,
+               source_ip, CAST(count(*) AS BIGINT) AS event_count,
+               bool_or(received_at >= TIMESTAMP '2026-03-20 00:00:00') AS changed
+        FROM (SELECT DISTINCT * FROM events) WHERE timestamp IS NOT NULL AND source_ip IS NOT NULL
+        GROUP BY 1, 2, 3"""),
     "apply_retention": """
         SELECT * FROM alert_history WHERE ts > TIMESTAMP '2026-03-30 00:00:00' - INTERVAL 90 DAY""",
 }

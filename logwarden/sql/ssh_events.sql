@@ -1,6 +1,6 @@
 -- SSH login events of every content line of auth_lines, in year {year}.
 ssh_match AS (
-  SELECT source, file_path, line_no,
+  SELECT source, file_path, line_no, received_at,
          regexp_extract(clean, '{ssh}', ['mon', 'dd', 'clock', 'host', 'failed', 'fuser', 'acc', 'auth', 'auser', 'ip', 'port']) AS g
   FROM content_lines
   WHERE log_table = 'auth_lines' AND regexp_matches(clean, '{ssh}')
@@ -17,6 +17,6 @@ ssh_events AS (
          g.host AS hostname, TRY_CAST(g.port AS INTEGER) AS port,
          CASE WHEN g.failed = 'Failed' THEN NULL ELSE g.auth END AS auth_type,
          CAST(NULL AS INTEGER) AS event_id, CAST(NULL AS VARCHAR) AS description,
-         CAST(NULL AS VARCHAR) AS account
+         CAST(NULL AS VARCHAR) AS account, received_at
   FROM ssh_match
 )

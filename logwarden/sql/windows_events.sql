@@ -1,6 +1,6 @@
 -- Windows security events of every content line of winevent_lines.
 windows_match AS (
-  SELECT source, file_path, line_no,
+  SELECT source, file_path, line_no, received_at,
          regexp_extract(clean, '{windows}', ['dt', 'clock', 'eid', 'qdesc', 'bdesc', 'ip', 'acct']) AS g
   FROM content_lines
   WHERE log_table = 'winevent_lines' AND regexp_matches(clean, '{windows}')
@@ -17,6 +17,6 @@ windows_events AS (
          CAST(NULL AS VARCHAR) AS hostname, CAST(NULL AS INTEGER) AS port,
          CAST(NULL AS VARCHAR) AS auth_type, TRY_CAST(g.eid AS INTEGER) AS event_id,
          CASE WHEN g.qdesc <> '' THEN g.qdesc ELSE g.bdesc END AS description,
-         g.acct AS account
+         g.acct AS account, received_at
   FROM windows_match
 )
