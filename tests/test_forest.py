@@ -35,3 +35,17 @@ def test_labels_do_not_depend_on_partitioning(spark):
     b = fo.isolation_forest(feats.repartition(5)).toPandas().sort_values(["source", "timestamp", "source_ip"])
     assert list(a.is_anomaly) == list(b.is_anomaly)
     assert (abs(a.anomaly_score.values - b.anomaly_score.values) < 1e-12).all()
+
+
+def test_score_with_stored_forest_laws(spark, data_dir, out_dir):
+    import os
+
+    from logwarden import jobs
+
+    scored = jobs.score_with_forest(spark, os.path.join(data_dir, "sf0.001"), out_dir=out_dir).toPandas()
+    assert len(scored) > 0 and str(scored.timestamp.min()) >= "2026-03-16"
+    for _, g in scored.groupby("source"):
+        if g.is_anomaly.any() and (~g.is_anomaly).any():
+            assert g[g.is_anomaly].anomaly_score.min() > g[~g.is_anomaly].anomaly_score.max()
+    same = scored.groupby(["source", "event_count", "hour_of_day", "day_of_week"]).anomaly_score.nunique()
+    assert (same == 1).all()
