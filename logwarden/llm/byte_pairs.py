@@ -17,6 +17,7 @@ import zlib
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -37,6 +38,7 @@ LONGEST_FOLDED = 64  # bytes; longer words are left to the tasks
 
 # Pieces stand between these two marks, and each byte is the character of its number.
 OPEN, CLOSE = "Ā", "ā"
+_NO_RANK = 1 << 40
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -127,6 +129,54 @@ def merge_word(word: bytes, ranks: dict[bytes, int]) -> list[int]:
     return out
 
 
+def rank_pairs(ranks: dict[bytes, int]) -> tuple[np.ndarray, np.ndarray]:
+    """Every two pieces whose union has a rank, as first id x 2**32 + second id, and that rank."""
+    pairs = [
+        (ranks[piece[:cut]] << 32 | ranks[piece[cut:]], rank)
+        for piece, rank in ranks.items()
+        for cut in range(1, len(piece))
+        if piece[:cut] in ranks and piece[cut:] in ranks
+    ]
+    keys, unions = np.array(pairs, np.int64).reshape(-1, 2).T
+    return keys, unions
+
+
+def merge_words(words: list[bytes], ranks: dict[bytes, int], pairs: tuple[pd.Index, np.ndarray]) -> list[list[int]]:
+    """What ``merge_word`` gives for each word, one merge of all unfinished words at a time."""
+    out = [[ranks[w]] if w in ranks else None if len(w) <= LONGEST_FOLDED else merge_word(w, ranks) for w in words]
+    todo = [i for i, ids in enumerate(out) if ids is None]
+    if not todo:
+        return out
+    known, unions = pairs
+    unions = np.append(unions, _NO_RANK)
+    single = np.array([ranks[bytes([b])] for b in range(256)])
+    size = np.array([len(words[i]) for i in todo])
+    ids = single[np.frombuffer(b"".join(words[i] for i in todo), np.uint8)]
+    word = np.repeat(np.arange(len(todo)), size)
+    done = []
+    while len(ids):
+        rank = np.full(len(ids), _NO_RANK)
+        inner = np.flatnonzero(word[1:] == word[:-1])
+        rank[inner] = unions[known.get_indexer(ids[inner] << 32 | ids[inner + 1])]
+        first = np.flatnonzero(np.diff(word, prepend=-1))
+        least = np.minimum.reduceat(rank, first)
+        length = np.diff(np.append(first, len(ids)))
+        ended = np.repeat(least == _NO_RANK, length)
+        done.append((word[ended], ids[ended]))
+        hits = np.flatnonzero((rank == np.repeat(least, length)) & ~ended)
+        hits = hits[np.diff(word[hits], prepend=-1) != 0]  # the leftmost of each word
+        ids[hits] = rank[hits]
+        stays = ~ended
+        stays[hits + 1] = False
+        ids, word = ids[stays], word[stays]
+    word, ids = (np.concatenate(x) for x in zip(*done, strict=True))
+    order = np.argsort(word, kind="stable")
+    ids, to = ids[order].tolist(), np.cumsum(np.bincount(word, minlength=len(todo))).tolist()
+    for i, a, b in zip(todo, [0, *to], to, strict=False):
+        out[i] = ids[a:b]
+    return out
+
+
 def common_words(words: DataFrame, ranks: dict[bytes, int]) -> dict[bytes, list[int]]:
     """Ids of the words that make up at least one in ``COMMON`` of the table's ``words`` (arrays)."""
     counts = stored(words.select(F.explode("words").alias("word")).groupBy("word").count(), "word-counts")
@@ -152,10 +202,11 @@ def encode(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     Returns doc_id, n_tokens, ids (decimal, joined by single spaces) and decoded (binary)."""
     words = F.regexp_extract_all(F.coalesce(F.col("text").cast("string"), F.lit("")), F.lit(PATTERN), F.lit(0))
     split = docs.select("doc_id", words.alias("words"))
-    known = docs.sparkSession.sparkContext.broadcast((ranks, common_words(split, ranks)))
+    known = docs.sparkSession.sparkContext.broadcast((ranks, rank_pairs(ranks), common_words(split, ranks)))
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ranks, common = known.value
+        ranks, (keys, unions), common = known.value
+        pairs = pd.Index(keys), unions
         bytes_of = _strings([p for p, _ in sorted(ranks.items(), key=lambda x: x[1])])
         digits_of = _strings([b"%d " % r for r in range(len(ranks))])
         for batch in batches:
@@ -163,7 +214,9 @@ def encode(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
                 continue
             lists = batch.column(1)
             coded = lists.flatten().dictionary_encode()
-            ids = [common.get(w) or merge_word(w, ranks) for w in coded.dictionary.cast(pa.binary()).to_pylist()]
+            met = coded.dictionary.cast(pa.binary()).to_pylist()
+            rest = iter(merge_words([w for w in met if w not in common], ranks, pairs))
+            ids = [common[w] if w in common else next(rest) for w in met]
             own = pa.ListArray.from_arrays(np.cumsum([0, *map(len, ids)], dtype=np.int32), np.array([i for x in ids for i in x], np.int32))
             to_word = np.concatenate([[0], np.cumsum(lists.value_lengths().to_numpy())])
             for a in range(0, batch.num_rows, 256):
