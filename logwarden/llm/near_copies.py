@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logwarden.llm.components import component_roots
-from logwarden.llm.tables import bit_table, is_set, map_texts, read_table, stored
+from logwarden.llm.tables import map_texts, probably_in, read_table, stored
 from logwarden.llm.words import mix, range_hashes, stretches, word_bounds, word_hashes
 
 SHINGLE = 5
@@ -179,19 +179,8 @@ def _confirm(docs: DataFrame, near: DataFrame) -> DataFrame:
     """Links between the documents of each candidate group whose full sets are alike enough.
 
     ``near`` has id and root. A spanning forest of the true links leaves each task."""
-    bits = 27
-    cell = F.shiftrightunsigned(F.xxhash64("id"), 64 - bits)
-    (wanted,) = bit_table(near.select(cell.alias("cell"), F.lit(True).alias("wanted")), 1 << bits, "wanted")
-    wanted = docs.sparkSession.sparkContext.broadcast(wanted)
-
-    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            cells = batch.column(2).to_numpy().view(np.uint64)
-            yield batch.filter(pa.array(is_set(wanted.value, cells)))
-
-    # Most documents have no near-copy; the bitmap keeps their texts out of the shuffle.
-    texts = docs.select(F.col("doc_id").alias("id"), "text").withColumn("cell", cell)
-    texts = texts.mapInArrow(choose, "id bigint, text string, cell bigint").drop("cell")
+    # Most documents have no near-copy; their texts are not shuffled.
+    texts = docs.where(probably_in(docs.sparkSession, F.col("doc_id"), near)).select(F.col("doc_id").alias("id"), "text")
     members = stored(texts.join(near.hint("merge"), "id"), "near-texts")
     sizes = members.groupBy("root").agg(
         F.greatest(F.ceil(F.sum(F.char_length("text")) / TEXT_BLOCK), F.ceil(F.count(F.lit(1)) / TEXT_ROWS)).alias("blocks")

@@ -18,13 +18,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logwarden.llm.tables import bit_table, is_set, map_texts, read_table, stored
+from logwarden.llm.tables import bit_table, bits_for, is_set, map_texts, probably_in, read_table, stored
 from logwarden.llm.words import mix, range_hashes, stretches, word_bounds, word_hashes
 
 WINDOW = 50
 ANCHOR = 8  # words of the runs among which a window's anchor is chosen
 SKETCH_ROWS = 2
-SKETCH_BITS = 27  # cells of a sketch row, as a power of two: 16 MB a bitmap, at any input size
+LEAST_BITS, MOST_BITS = 20, 29  # cells of a sketch row, as a power of two: four an anchor, 64 MB a bitmap at most
+BYTES_PER_ANCHOR = 128  # of text, about
 
 
 def _sliding_min(x: np.ndarray, width: int) -> np.ndarray:
@@ -65,15 +66,23 @@ class _Windows:
         return [range_hashes(w, at, at + length + self.window - 1, seed).view(np.int64) for w in self.words]
 
 
-def _cells(anchor: np.ndarray) -> list[np.ndarray]:
+def _sketch_bits(docs: DataFrame) -> int:
+    """The size of a sketch row for a table's amount of text.
+
+    Beyond ``MOST_BITS`` more windows pass as repeated; the second pass still decides rightly."""
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    return min(max(LEAST_BITS, (4 * size // BYTES_PER_ANCHOR).bit_length()), MOST_BITS)
+
+
+def _cells(anchor: np.ndarray, bits: int) -> list[np.ndarray]:
     """An anchor's cell in each row of the sketch."""
     return [
-        (mix(anchor + np.uint64(r + 1)) >> np.uint64(64 - SKETCH_BITS)) + np.uint64(r << SKETCH_BITS)
+        (mix(anchor + np.uint64(r + 1)) >> np.uint64(64 - bits)) + np.uint64(r << bits)
         for r in range(SKETCH_ROWS)
     ]
 
 
-def _sketch(docs: DataFrame, window: int) -> tuple[np.ndarray, np.ndarray]:
+def _sketch(docs: DataFrame, window: int, bits: int) -> tuple[np.ndarray, np.ndarray]:
     """Bitmaps of the cells counted more than once, and of those with different words around the anchor."""
 
     def work(_, texts: pa.Array) -> Iterator[pa.RecordBatch]:
@@ -81,19 +90,21 @@ def _sketch(docs: DataFrame, window: int) -> tuple[np.ndarray, np.ndarray]:
             w = _Windows(data, rows, window)
             if len(w.block):
                 around = w.keys(w.block, w.length, 4)[0]
-                for cells in _cells(w.anchor):
+                for cells in _cells(w.anchor, bits):
                     yield pa.record_batch([cells.view(np.int64), around], ["cell", "around"])
 
     marks = map_texts(docs, [], "text", work, "cell bigint, around bigint")
     merged = marks.groupBy("cell").agg(
         (F.count(F.lit(1)) > 1).alias("repeated"), (F.min("around") != F.max("around")).alias("varied")
     )
-    repeated, varied = bit_table(merged, SKETCH_ROWS << SKETCH_BITS, "repeated", "varied")
+    repeated, varied = bit_table(merged, SKETCH_ROWS << bits, "repeated", "varied")
     return repeated, varied
 
 
-def _suspects(docs: DataFrame, window: int, sketch) -> DataFrame:
-    """Runs of windows that may repeat: doc_id, first word, windows, and the 128-bit key of their words."""
+def _suspects(docs: DataFrame, window: int, bits: int, sketch, shared=None) -> DataFrame:
+    """Runs of windows that may repeat: doc_id, first word, windows, and the 128-bit key of their words.
+
+    ``shared`` is a bitmap of keys, with its size as a power of two, that narrows them down further."""
 
     def work(columns, texts: pa.Array) -> Iterator[pa.RecordBatch]:
         repeated, varied = sketch.value
@@ -101,20 +112,26 @@ def _suspects(docs: DataFrame, window: int, sketch) -> DataFrame:
             w = _Windows(data, rows, window)
             if not len(w.block):
                 continue
-            cells = _cells(w.anchor)
+            cells = _cells(w.anchor, bits)
             again = np.logical_and.reduce([is_set(repeated, c) for c in cells])
             mixed = again & np.logical_and.reduce([is_set(varied, c) for c in cells])
             whole = again & ~mixed
             single = np.flatnonzero(np.repeat(mixed, w.length))
             ids = columns["doc_id"].slice(a, b - a)
             for first, length, seed in ((w.block[whole], w.length[whole], 3), (single, np.ones(len(single), int), 4)):
-                if len(first):
-                    row = w.row[first]
-                    place = (w.at[first] - w.before[row]).astype(np.int32)
-                    yield pa.record_batch(
-                        [ids.take(pa.array(row)), place, length.astype(np.int32), *w.keys(first, length, seed)],
-                        ["doc_id", "place", "length", "k1", "k2"],
-                    )
+                if not len(first):
+                    continue
+                k1, k2 = w.keys(first, length, seed)
+                if shared is not None:
+                    table, size = shared.value
+                    kept = is_set(table, k1.view(np.uint64) >> np.uint64(64 - size))
+                    first, length, k1, k2 = first[kept], length[kept], k1[kept], k2[kept]
+                row = w.row[first]
+                place = (w.at[first] - w.before[row]).astype(np.int32)
+                yield pa.record_batch(
+                    [ids.take(pa.array(row)), place, length.astype(np.int32), k1, k2],
+                    ["doc_id", "place", "length", "k1", "k2"],
+                )
 
     schema = "doc_id bigint, place int, length int, k1 bigint, k2 bigint"
     return map_texts(docs, ["doc_id"], "text", work, schema)
@@ -130,21 +147,28 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     Returns doc_id, n_words, n_removed, kept_text (the words left, joined by single spaces)."""
     docs = docs.select("doc_id", "text")
     spark = docs.sparkSession
-    sketch = spark.sparkContext.broadcast(_sketch(docs, window))
-    suspects = stored(_suspects(docs.where("doc_id IS NOT NULL"), window, sketch), "suspect-windows")
+    bits = _sketch_bits(docs)
+    sketch = spark.sparkContext.broadcast(_sketch(docs, window, bits))
+    named = docs.where("doc_id IS NOT NULL")
     owners = (
-        suspects.groupBy("k1", "k2")
+        _suspects(named, window, bits, sketch)
+        .groupBy("k1", "k2")
         .agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("last"))
         .where("owner < last")
         .drop("last")
     )
+    owners = stored(owners, "window-owners")
+    size = bits_for(owners.count())
+    cells = owners.select(F.shiftrightunsigned("k1", 64 - size).alias("cell"), F.lit(True).alias("shared"))
+    (shared,) = bit_table(cells, 1 << size, "shared")
+    # Finding the suspects once more costs less than keeping all of them.
     repeats = stored(
-        suspects.join(stored(owners, "window-owners").hint("merge"), ["k1", "k2"])
+        _suspects(named, window, bits, sketch, spark.sparkContext.broadcast((shared, size)))
+        .join(owners.hint("merge"), ["k1", "k2"])
         .where("owner < doc_id")
         .select("doc_id", F.struct("place", "length").alias("run"))
-        .distinct()
         .groupBy("doc_id")
-        .agg(F.collect_list("run").alias("runs")),
+        .agg(F.collect_set("run").alias("runs")),
         "repeated-runs",
     )
 
@@ -174,8 +198,10 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
                     ["doc_id", "n_words", "n_removed", "kept_text"],
                 )
 
-    joined = docs.join(repeats, "doc_id", "left").select("doc_id", "text", "runs")
-    return joined.mapInArrow(strip, "doc_id bigint, n_words bigint, n_removed bigint, kept_text string")
+    loses = F.coalesce(probably_in(spark, F.col("doc_id"), repeats), F.lit(False))
+    joined = docs.where(loses).join(repeats, "doc_id", "left").select("doc_id", "text", "runs")
+    whole = docs.where(~loses).withColumn("runs", F.lit(None).cast(repeats.schema["runs"].dataType))
+    return joined.union(whole).mapInArrow(strip, "doc_id bigint, n_words bigint, n_removed bigint, kept_text string")
 
 
 _TO_SPACE = bytes(32 if b in (9, 10, 11, 12, 13) else b for b in range(256))

@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logwarden.session import work_dir
@@ -67,3 +67,28 @@ def bit_table(cells: DataFrame, bits: int, *flags: str) -> list[np.ndarray]:
 
 def is_set(table: np.ndarray, cells: np.ndarray) -> np.ndarray:
     return (table[cells >> np.uint64(3)] >> (cells & np.uint64(7)).astype(np.uint8)) & 1 > 0
+
+
+def bits_for(n: int) -> int:
+    """The size of a bitmap for ``n`` keys, as a power of two: 16 bits a key, 128 MB at most."""
+    return min(max(15, (16 * n).bit_length()), 30)
+
+
+def probably_in(spark: SparkSession, key: Column, keys: DataFrame) -> Column:
+    """Whether ``key`` may be among the ids in the first column of ``keys``; never false for one that is.
+
+    The executors receive a bitmap of bounded size, so that most rows without a partner need not be
+    shuffled for a join. ``keys`` is read twice: it should be a stored table."""
+    bits = bits_for(keys.count())
+
+    def cell(id_: Column) -> Column:
+        return F.shiftrightunsigned(F.xxhash64(id_), 64 - bits)
+
+    (table,) = bit_table(keys.select(cell(F.col(keys.columns[0])).alias("cell"), F.lit(True).alias("found")), 1 << bits, "found")
+    table = spark.sparkContext.broadcast(table)
+
+    @F.arrow_udf("boolean")
+    def found(cells: pa.Array) -> pa.Array:
+        return pa.array(is_set(table.value, cells.to_numpy().view(np.uint64)))
+
+    return found(cell(key))

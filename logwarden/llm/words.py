@@ -13,7 +13,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-STRETCH_BYTES = 2_000_000  # text hashed at once; a longer single text is a stretch of its own
+STRETCH_BYTES = 500_000  # text hashed at once; a longer single text is a stretch of its own
 
 _SEPARATOR = np.zeros(256, bool)
 _SEPARATOR[[0x20, *range(0x09, 0x0E)]] = True
