@@ -39,6 +39,7 @@ LONGEST_FOLDED = 64  # bytes; longer words are left to the tasks
 # Pieces stand between these two marks, and each byte is the character of its number.
 OPEN, CLOSE = "Ā", "ā"
 _NO_RANK = 1 << 40
+TEXTS = 1000  # strung together at once
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -212,24 +213,23 @@ def encode(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
         for batch in batches:
             if not batch.num_rows:
                 continue
-            lists = batch.column(1)
-            coded = lists.flatten().dictionary_encode()
-            met = coded.dictionary.cast(pa.binary()).to_pylist()
-            rest = iter(merge_words([w for w in met if w not in common], ranks, pairs))
-            ids = [common[w] if w in common else next(rest) for w in met]
-            own = pa.ListArray.from_arrays(np.cumsum([0, *map(len, ids)], dtype=np.int32), np.array([i for x in ids for i in x], np.int32))
-            to_word = np.concatenate([[0], np.cumsum(lists.value_lengths().to_numpy())])
-            for a in range(0, batch.num_rows, 256):
-                b = min(a + 256, batch.num_rows)
-                chosen = own.take(coded.indices[to_word[a] : to_word[b]])
+            # A bounded number of texts at a time keeps few distinct words in memory.
+            for a in range(0, batch.num_rows, TEXTS):
+                lists = batch.column(1).slice(a, TEXTS)
+                coded = lists.flatten().dictionary_encode()
+                met = coded.dictionary.cast(pa.binary()).to_pylist()
+                rest = iter(merge_words([w for w in met if w not in common], ranks, pairs))
+                ids = [common[w] if w in common else next(rest) for w in met]
+                own = pa.ListArray.from_arrays(np.cumsum([0, *map(len, ids)], dtype=np.int32), np.array([i for x in ids for i in x], np.int32))
+                chosen = own.take(coded.indices)
                 tokens = chosen.flatten()
-                to = np.concatenate([[0], np.cumsum(chosen.value_lengths().to_numpy())])[to_word[a : b + 1] - to_word[a]]
-                digits, raw = digits_of.take(tokens), bytes_of.take(tokens)
+                to_word = np.concatenate([[0], np.cumsum(lists.value_lengths().to_numpy())])
+                to = np.concatenate([[0], np.cumsum(chosen.value_lengths().to_numpy())])[to_word]
+                digits = _joined(digits_of.take(tokens), to)
                 yield pa.record_batch(
                     [
-                        batch.column(0).slice(a, b - a), np.diff(to).astype(np.int64),
-                        pc.binary_slice(_joined(digits, to), 0, -1).cast(pa.string()) if len(tokens) else pa.array([""] * (b - a)),
-                        _joined(raw, to),
+                        batch.column(0).slice(a, TEXTS), np.diff(to).astype(np.int64),
+                        pc.binary_slice(digits, 0, -1).cast(pa.string()), _joined(bytes_of.take(tokens), to),
                     ],
                     ["doc_id", "n_tokens", "ids", "decoded"],
                 )

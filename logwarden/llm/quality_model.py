@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from logwarden.llm.language_mixture import held_out
 from logwarden.llm.tables import read_table, stored
@@ -66,7 +67,7 @@ def text_features(data: np.ndarray, rows: np.ndarray) -> np.ndarray:
     ]).astype(np.float32)
 
 
-@F.arrow_udf("array<float>")
+@F.arrow_udf(T.ArrayType(T.FloatType()))
 def features(texts: pa.Array) -> pa.Array:
     """The features of each text; null counts as empty."""
     parts = [text_features(data, rows) for _, _, data, rows in stretches(texts)]
