@@ -7,6 +7,7 @@ checkpoint folder (``spark.checkpoint.dir``), never to a machine-local path.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,8 +31,9 @@ from .sources.tables import LogTables
 DEFAULT_YEAR = 2026
 
 
-def _out(spark: SparkSession, out_dir: str | None, name: str) -> str:
-    return out_dir or work_dir(spark, name)
+def _out(spark: SparkSession, tables_dir: str, out_dir: str | None, name: str) -> str:
+    """Where a job writes; by default a folder of its own for each folder of input tables."""
+    return out_dir or work_dir(spark, name, hashlib.sha256(tables_dir.encode()).hexdigest()[:16])
 
 
 def _tables(spark: SparkSession, tables_dir: str) -> LogTables:
@@ -82,7 +84,7 @@ def read_log_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def drop_replayed_lines(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    path = _out(spark, out_dir, "lines_deduplicated")
+    path = _out(spark, tables_dir, out_dir, "lines_deduplicated")
     ln.drop_replayed_lines(_tables(spark, tables_dir).line_tables()).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
@@ -116,7 +118,7 @@ def ingest_windows_strict(spark: SparkSession, tables_dir: str) -> DataFrame:
 def ingest_sources(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                    year: int = DEFAULT_YEAR) -> DataFrame:
     """Events of every loaded source, written as the event table and read back."""
-    path = _out(spark, out_dir, "events")
+    path = _out(spark, tables_dir, out_dir, "events")
     distinct_events(spark, tables_dir, year).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
@@ -127,7 +129,7 @@ def validate_log_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def quarantine_unparsed_lines(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     t = _tables(spark, tables_dir)
-    path = _out(spark, out_dir, "quarantine")
+    path = _out(spark, tables_dir, out_dir, "quarantine")
     catalog.quarantine_unparsed_lines(t.line_tables(), t.log_sources, DEFAULT_YEAR) \
         .write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
@@ -139,12 +141,12 @@ def parse_error_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def store_events_by_day(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    return sto.store_events_by_day(distinct_events(spark, tables_dir), _out(spark, out_dir, "events_by_day"))
+    return sto.store_events_by_day(distinct_events(spark, tables_dir), _out(spark, tables_dir, out_dir, "events_by_day"))
 
 
 def reprocess_date_range(spark: SparkSession, tables_dir: str, from_date: str = "2026-03-09",
                          to_date: str = "2026-03-15", out_dir: str | None = None) -> DataFrame:
-    path = _out(spark, out_dir, "events_by_day")
+    path = _out(spark, tables_dir, out_dir, "events_by_day")
     ev = distinct_events(spark, tables_dir)
     if not sto.path_exists(spark, path):
         sto.store_events_by_day(ev, path)
@@ -154,7 +156,7 @@ def reprocess_date_range(spark: SparkSession, tables_dir: str, from_date: str =
 def ingest_resume_after_stop(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                              slice_days: int = 7, stop_after: int | None = 2) -> DataFrame:
     """Incremental ingest stopped after ``stop_after`` slices, then resumed to the end."""
-    store = _out(spark, out_dir, "events_incremental")
+    store = _out(spark, tables_dir, out_dir, "events_incremental")
     t = _tables(spark, tables_dir)
     if stop_after is not None:
         sto.ingest_incrementally(t.line_tables(), t.log_sources, store, slice_days, stop_after=stop_after)
@@ -164,7 +166,7 @@ def ingest_resume_after_stop(spark: SparkSession, tables_dir: str, out_dir: str
 
 def apply_retention(spark: SparkSession, tables_dir: str, as_of: str = "2026-03-30 00:00:00",
                     out_dir: str | None = None) -> DataFrame:
-    return mt.apply_retention(_tables(spark, tables_dir), as_of, _out(spark, out_dir, "retained"))
+    return mt.apply_retention(_tables(spark, tables_dir), as_of, _out(spark, tables_dir, out_dir, "retained"))
 
 
 # ---------------------------------------------------------------- counts and statistics
@@ -230,12 +232,12 @@ def ml_detection(spark: SparkSession, tables_dir: str, contamination: float = 0.
 
 def fit_forest_model(spark: SparkSession, tables_dir: str, split: str = "2026-03-16 00:00:00",
                      out_dir: str | None = None) -> DataFrame:
-    return mt.fit_forest_model(_counts(spark, tables_dir), split, _out(spark, out_dir, "forest_model"))
+    return mt.fit_forest_model(_counts(spark, tables_dir), split, _out(spark, tables_dir, out_dir, "forest_model"))
 
 
 def score_with_forest(spark: SparkSession, tables_dir: str, split: str = "2026-03-16 00:00:00",
                       out_dir: str | None = None) -> DataFrame:
-    model = _out(spark, out_dir, "forest_model")
+    model = _out(spark, tables_dir, out_dir, "forest_model")
     counts = _counts(spark, tables_dir).persist()
     mt.fit_forest_model(counts, split, model)
     return mt.score_with_forest(counts, split, model)
@@ -334,7 +336,7 @@ def brute_force_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def export_json(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     out = rp.export_json(_reported(spark, tables_dir))
     out.orderBy(rp.alert_seq(F.col("alert_id"))).select("json").write.mode("overwrite") \
-        .text(_out(spark, out_dir, "alerts_json"))
+        .text(_out(spark, tables_dir, out_dir, "alerts_json"))
     return out
 
 
@@ -343,13 +345,13 @@ def export_csv(spark: SparkSession, tables_dir: str, out_dir: str | None = None)
     out = rp.export_csv(reported)
     (out.orderBy(rp.alert_seq(F.col("alert_id"))).write.mode("overwrite")
      .option("header", True).option("escape", '"').option("emptyValue", "")
-     .csv(_out(spark, out_dir, "alerts_csv")))
+     .csv(_out(spark, tables_dir, out_dir, "alerts_csv")))
     return out
 
 
 def alert_digest(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     reported = _reported(spark, tables_dir).persist()
-    rp.write_digest(reported, _out(spark, out_dir, "alerts_digest"))
+    rp.write_digest(reported, _out(spark, tables_dir, out_dir, "alerts_digest"))
     return rp.alert_digest(reported)
 
 
@@ -359,7 +361,7 @@ def chat_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def write_reports(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                   min_severity: str = "WARNING", formats=("text", "json", "csv")) -> DataFrame:
-    return rp.write_reports(_run_alerts(spark, tables_dir), _out(spark, out_dir, "reports"),
+    return rp.write_reports(_run_alerts(spark, tables_dir), _out(spark, tables_dir, out_dir, "reports"),
                             min_severity, formats)
 
 
@@ -372,12 +374,12 @@ def run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def full_detection_run(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     t = _tables(spark, tables_dir)
-    return rn.full_detection_run(t.line_tables(), t.log_sources, _out(spark, out_dir, "run"), DEFAULT_YEAR)
+    return rn.full_detection_run(t.line_tables(), t.log_sources, _out(spark, tables_dir, out_dir, "run"), DEFAULT_YEAR)
 
 
 def merge_alert_store(spark: SparkSession, tables_dir: str, run_id: int = 9_000_000_000_001,
                       written_at: str = "2026-03-30 06:00:00", out_dir: str | None = None) -> DataFrame:
-    out = _out(spark, out_dir, "alert_store_merge")
+    out = _out(spark, tables_dir, out_dir, "alert_store_merge")
     t = _tables(spark, tables_dir)
     run = rn.full_detection_run(t.line_tables(), t.log_sources, os.path.join(out, "run"), DEFAULT_YEAR)
     return mt.merge_alert_store(t.alert_history, run, os.path.join(out, "store"), run_id, written_at)
@@ -386,4 +388,4 @@ def merge_alert_store(spark: SparkSession, tables_dir: str, run_id: int = 9_000_
 def upsert_bucket_counts(spark: SparkSession, tables_dir: str, cutoff: str = "2026-03-20 00:00:00",
                          out_dir: str | None = None) -> DataFrame:
     t = _tables(spark, tables_dir)
-    return mt.upsert_bucket_counts(t.line_tables(), t.log_sources, cutoff, _out(spark, out_dir, "bucket_counts"))
+    return mt.upsert_bucket_counts(t.line_tables(), t.log_sources, cutoff, _out(spark, tables_dir, out_dir, "bucket_counts"))

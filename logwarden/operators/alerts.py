@@ -240,7 +240,7 @@ def assign_alert_ids(alerts: DataFrame) -> DataFrame:
         a.join(offsets, group)
         .withColumn("_pos", F.col("_offset") + F.row_number().over(within))
         .withColumn("alert_id", F.format_string("ALERT_%06d", F.col("_pos")))
-        .drop("_rule", "_offset", "_pos")
+        .select(*alerts.columns, "alert_id")
     )
 
 

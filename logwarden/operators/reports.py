@@ -29,7 +29,7 @@ def alert_seq(alert_id: Column) -> Column:
 
 def _json_string(c: Column) -> Column:
     """A string as a JSON string literal (quoted and escaped)."""
-    return F.regexp_extract(F.to_json(F.array(c)), r"^\[(.*)\]$", 1)
+    return F.regexp_extract(F.to_json(F.array(c)), r"(?s)^\[(.*)\]$", 1)
 
 
 def map_to_json(m: Column, numeric_keys: list[str] | None = None) -> Column:
@@ -235,6 +235,8 @@ def write_reports(
     """
     from .alerts import filter_by_severity
 
+    if unknown := set(formats) - {"text", "json", "csv"}:
+        raise ValueError(f"unknown report formats {sorted(unknown)}")
     reported = filter_by_severity(alerts, min_severity).persist()
     n = reported.count()
     ordered = reported.orderBy(alert_seq(F.col("alert_id")))
@@ -247,10 +249,8 @@ def write_reports(
             (export_csv(ordered).write.mode("overwrite")
              .option("header", True).option("escape", '"').option("emptyValue", "")
              .csv(path))
-        elif fmt == "text":
-            write_digest(reported, path)
         else:
-            raise ValueError(f"unknown report format {fmt!r}")
+            write_digest(reported, path)
         rows.append((fmt, n, path))
     reported.unpersist()
     return alerts.sparkSession.createDataFrame(rows, "format string, alerts bigint, path string")

@@ -26,7 +26,8 @@ def work_dir(spark: SparkSession, *parts: str) -> str:
     if not base:
         base = spark.sparkContext.getCheckpointDir()
     if not base:
-        # Only a session without a shared folder (a local test session) gets here.
+        if not spark.sparkContext.master.startswith("local["):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         base = tempfile.mkdtemp(prefix="logwarden-")
         log.warning("spark.checkpoint.dir is unset; using %s (set a shared folder on a cluster)", base)
         spark.conf.set("spark.checkpoint.dir", base)

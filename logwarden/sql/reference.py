@@ -179,7 +179,7 @@ STATEMENTS = {
         JOIN (SELECT file_path, line_no FROM content_lines
               WHERE log_table = 'winevent_lines' AND regexp_matches(clean, '{{windows_strict}}')) s
         USING (file_path, line_no)"""),
-    "ingest_apache_utc": (["clean_lines", "access_events"], """
+    "ingest_apache_utc": (["clean_lines", "access_events"], r"""
         SELECT DISTINCT a.source, a.file_path, a.line_no, a.log_type,
                CASE WHEN regexp_matches(m.g.tm, '^[0-9]{1,2}/[A-Za-z]{3}/[0-9]{4}:[0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}\s+[+-][0-9]{4}$')
                     THEN timezone('UTC', try_strptime(regexp_replace(m.g.tm, '\s+', ' ', 'g'), '%d/%b/%Y:%H:%M:%S %z')) END AS timestamp,
