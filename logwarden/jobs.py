@@ -22,7 +22,9 @@ from .operators import rules, statistical as st, timeseries as ts
 from .operators.heavy_hitters import approx_heavy_hitter_ips as _heavy_hitters
 from .plans import detection as dp
 from .plans import maintenance as mt
+from .plans import investigate as iv
 from .plans import run as rn
+from .plans.settings import RunSettings, configured_run
 from .session import materialize, work_dir
 from .functions.text import is_content_raw
 from .sources import catalog, grammars, lines as ln, store as sto
@@ -155,7 +157,7 @@ def reprocess_date_range(spark: SparkSession, tables_dir: str, from_date: str =
 
 def ingest_resume_after_stop(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                              slice_days: int = 7, stop_after: int | None = 2) -> DataFrame:
-    """Incremental ingest stopped after ``stop_after`` slices, then resumed to the end."""
+    """Incremental ingest stopped after ``stop_after`` parts, then resumed to the end."""
     store = _out(spark, tables_dir, out_dir, "events_incremental")
     t = _tables(spark, tables_dir)
     if stop_after is not None:
@@ -355,8 +357,11 @@ def alert_digest(spark: SparkSession, tables_dir: str, out_dir: str | None = Non
     return rp.alert_digest(reported)
 
 
-def chat_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rp.chat_summary(_reported(spark, tables_dir))
+def chat_summary(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The alerts a chat message lists; the message itself is written as JSON, ready to send."""
+    summary = materialize(rp.chat_summary(_reported(spark, tables_dir)))
+    rp.chat_payload(summary).write.mode("overwrite").text(_out(spark, tables_dir, out_dir, "chat_message"))
+    return summary
 
 
 def write_reports(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
@@ -377,6 +382,40 @@ def full_detection_run(spark: SparkSession, tables_dir: str, out_dir: str | None
     return rn.full_detection_run(t.line_tables(), t.log_sources, _out(spark, tables_dir, out_dir, "run"), DEFAULT_YEAR)
 
 
+def configured_detection_run(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+    settings: RunSettings = RunSettings(
+        statistical_method="iqr", statistical_window=15, forest=False, brute_force_threshold=20,
+        brute_force_window=10, port_scan=False, dedup_seconds=1800,
+    ),
+) -> DataFrame:
+    """A detection run under the user's settings, by default a quiet one that leaves out forest and port scans."""
+    settings.check()
+    return configured_run(detector_events(spark, tables_dir), settings, _out(spark, tables_dir, out_dir, "configured_run"))
+
+
+# ---------------------------------------------------------------- investigation
+
+def _account_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct events with the account they name: the SSH user or the Windows account."""
+    account = F.coalesce("account", "user").alias("account")
+    return materialize(events(spark, tables_dir).select(*DETECTOR_COLUMNS, account).distinct())
+
+
+def attacker_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ev = _account_events(spark, tables_dir)
+    return iv.attacker_report(ev, rules.rule_findings(ev), _tables(spark, tables_dir).alert_history)
+
+
+def activity_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ev = detector_events(spark, tables_dir)
+    return iv.activity_timeline(ev, dp.statistical_detection(ev), rules.rule_findings(ev))
+
+
+def login_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return iv.login_audit(_account_events(spark, tables_dir))
+
+
 def merge_alert_store(spark: SparkSession, tables_dir: str, run_id: int = 9_000_000_000_001,
                       written_at: str = "2026-03-30 06:00:00", out_dir: str | None = None) -> DataFrame:
     out = _out(spark, tables_dir, out_dir, "alert_store_merge")

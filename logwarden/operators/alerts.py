@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from .._workers import ship_by_value
 from ..functions.timefmt import epoch_micros
-from ..schemas import ALERT_COLUMNS
 from ..session import materialize
 
 ship_by_value(__name__)
@@ -180,7 +179,10 @@ def dedup_alerts(alerts: DataFrame, window_seconds: int = 300, prior: DataFrame
     rows = _dedup_rows(alerts, 1)
     if prior is not None:
         rows = rows.unionByName(_dedup_rows(prior, 0).distinct())
-    rows = rows.withColumn("_b", F.floor(F.col("_t") / F.lit(w)))
+    # Of equal times only the first alert can be kept. A null sorts first in a struct, as the order asks.
+    first = F.min(F.struct("_new", "source", "count_source_ip"))
+    rows = (rows.groupBy(*_KEY, "_t").agg(first.alias("_first")).select(*_KEY, "_t", "_first.*")
+            .withColumn("_b", F.floor(F.col("_t") / F.lit(w))))
     per_bucket = rows.groupBy(*_KEY, "_b").agg(
         F.min("_t").alias("_first_t"), F.max("_t").alias("_max_t")
     )
@@ -197,14 +199,10 @@ def dedup_alerts(alerts: DataFrame, window_seconds: int = 300, prior: DataFrame
         .withColumn("_chain_b", F.max(F.when(F.col("_break"), F.col("_b"))).over(chain_w))
         .select(*_KEY, "_b", "_chain_b")
     )
-    order = [
-        F.col("_t"), F.col("_new"), F.col("source").asc_nulls_first(),
-        F.col("count_source_ip").asc_nulls_first(),
-    ]
     kept = (
         rows.join(chains, [*_KEY, "_b"])
         .repartition(*_CHAIN)
-        .sortWithinPartitions(*_CHAIN, *order)
+        .sortWithinPartitions(*_CHAIN, "_t")
         .select(*_CHAIN, "_t", "_new", "source", "count_source_ip")
         .mapInPandas(_keep_flags(w), _KEPT_SCHEMA)
     )
@@ -223,18 +221,17 @@ def dedup_alerts(alerts: DataFrame, window_seconds: int = 300, prior: DataFrame
 def assign_alert_ids(alerts: DataFrame) -> DataFrame:
     """Number alerts ALERT_000001... in (source, rule order, timestamp, source_ip nulls first, count_source_ip).
 
-    A global row_number would run in one task. Instead each (source, rule,
-    bucket) group is ranked on its own, and a group's offset is the running
-    sum of the sizes of the groups before it, taken over the group table,
-    which has one row per group rather than per alert.
+    A global row_number would run in one task. Instead the alerts of each (source, rule, day) are numbered on
+    their own, and start after all alerts of the days before, whose counts make up a table of one row per day.
     """
-    a = materialize(alerts).withColumn("_rule", rule_order(F.col("alert_type")))
-    group = ["source", "_rule", "timestamp"]
+    day = F.to_date("timestamp")
+    a = materialize(alerts).withColumn("_rule", rule_order(F.col("alert_type"))).withColumn("_day", day)
+    group = ["source", "_rule", "_day"]
     sizes = a.groupBy(*group).agg(F.count(F.lit(1)).alias("_n"))
     running = Window.orderBy(*group).rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.withColumn("_offset", F.coalesce(F.sum("_n").over(running), F.lit(0))).drop("_n")
     within = Window.partitionBy(*group).orderBy(
-        F.col("source_ip").asc_nulls_first(), F.col("count_source_ip").asc_nulls_first()
+        "timestamp", F.col("source_ip").asc_nulls_first(), F.col("count_source_ip").asc_nulls_first()
     )
     return (
         a.join(offsets, group)
@@ -259,7 +256,3 @@ def alert_stats(alerts: DataFrame) -> DataFrame:
 def alert_stats_by_type(alerts: DataFrame) -> DataFrame:
     """Alert count per alert type present, plus a total row with alert_type null."""
     return alerts.rollup("alert_type").agg(F.count(F.lit(1)).alias("alert_count"))
-
-
-def alert_columns(df: DataFrame, extra: list[str] | None = None) -> DataFrame:
-    return df.select(*ALERT_COLUMNS, *(extra or []))

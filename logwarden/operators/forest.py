@@ -11,9 +11,9 @@ Fitting and scoring are distributed and repeatable:
    sample (at most 256 rows) to depth ceil(log2 psi): a node picks a random
    non-constant feature and a uniform split between its minimum and maximum,
    from a generator seeded by (seed, source, tree). The model is a node table.
-3. Scoring. The node table is bounded (trees x 2^(depth+1) nodes per source)
-   and broadcast; only distinct feature vectors are scored, in Arrow batches,
-   and joined back. The score is 2^(-mean path / c(psi)).
+3. Scoring. Only distinct feature vectors are scored, in blocks that meet
+   their source's trees on the executors, and joined back. The score is
+   2^(-mean path / c(psi)).
 4. Labelling. Rows scoring strictly above the source's (1 - contamination)
    quantile of row scores are anomalies (ml_prediction -1).
 
@@ -24,7 +24,6 @@ from __future__ import annotations
 
 import hashlib
 import math
-from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -43,8 +42,8 @@ NODE_SCHEMA = (
     "source string, tree int, psi int, node int, depth int, feature int, split double, "
     "left int, right int, size int"
 )
-# A forest larger than this many nodes is refused rather than broadcast.
-MAX_FOREST_NODES = 5_000_000
+# Feature vectors scored together by one task.
+BLOCK_VECTORS = 50_000
 
 
 def average_path(m):
@@ -144,15 +143,12 @@ def fit_forest(
     return samples.groupBy("source", "tree").applyInPandas(_fitter(seed, features), NODE_SCHEMA)
 
 
-def forest_arrays(nodes: pd.DataFrame) -> dict:
-    """Per source: (list of per-tree node arrays, psi), as plain numpy data for broadcasting."""
-    out = {}
-    for source, g in nodes.groupby("source"):
-        trees = []
-        for _, t in g.sort_values(["tree", "node"]).groupby("tree"):
-            trees.append(tuple(t[c].to_numpy() for c in ("feature", "split", "left", "right", "depth", "size")))
-        out[source] = (trees, int(g["psi"].iloc[0]))
-    return out
+def tree_arrays(nodes: pd.DataFrame) -> list[tuple]:
+    """The node arrays of each tree of one source."""
+    return [
+        tuple(t[c].to_numpy() for c in ("feature", "split", "left", "right", "depth", "size"))
+        for _, t in nodes.sort_values(["tree", "node"]).groupby("tree")
+    ]
 
 
 def mean_path_length(trees: list, x: np.ndarray) -> np.ndarray:
@@ -180,26 +176,32 @@ def anomaly_scores(trees: list, psi: int, x: np.ndarray) -> np.ndarray:
     return np.power(2.0, -mean_path_length(trees, x) / c)
 
 
-def score_vectors(vectors: DataFrame, nodes: DataFrame, features: list[str] = FEATURE_COLUMNS) -> DataFrame:
-    """anomaly_score for (source, features...) rows, with the forest broadcast to the tasks."""
-    n_nodes = nodes.count()
-    if n_nodes > MAX_FOREST_NODES:
-        raise ValueError(f"forest of {n_nodes} nodes is too large to broadcast")
-    forest = vectors.sparkSession.sparkContext.broadcast(forest_arrays(nodes.toPandas()))
-
-    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        f = forest.value
-        for pdf in batches:
-            out = np.full(len(pdf), np.nan)
-            x = pdf[features].to_numpy(dtype=float)
-            for source, idx in pdf.groupby("source").indices.items():
-                if source in f:
-                    trees, psi = f[source]
-                    out[idx] = anomaly_scores(trees, psi, x[idx])
-            yield pdf.assign(anomaly_score=out)
+def _scorer(features: list[str]):
+    def score(vectors: pd.DataFrame, nodes: pd.DataFrame) -> pd.DataFrame:
+        scores = np.full(len(vectors), np.nan)
+        if len(nodes):
+            scores = anomaly_scores(tree_arrays(nodes), int(nodes["psi"].iloc[0]), vectors[features].to_numpy(dtype=float))
+        return vectors[["source", *features]].assign(anomaly_score=scores)
+
+    return score
 
+
+def score_vectors(vectors: DataFrame, nodes: DataFrame, features: list[str] = FEATURE_COLUMNS) -> DataFrame:
+    """anomaly_score for (source, features...) rows; null for a source without a forest.
+
+    Each source's vectors are cut into blocks of about BLOCK_VECTORS, and every block meets the source's trees
+    (about 50,000 nodes) in one task. So neither the number of sources nor a large source has a limit.
+    """
+    vectors = materialize(vectors.select("source", *features))
+    sizes = vectors.groupBy("source").agg(F.ceil(F.count(F.lit(1)) / F.lit(BLOCK_VECTORS)).alias("_blocks"))
+    block = F.pmod(F.xxhash64(*features), F.col("_blocks")).cast("int")
+    blocks = sizes.select("source", F.explode(F.sequence(F.lit(0), (F.col("_blocks") - 1).cast("int"))).alias("_block"))
     schema = ", ".join(["source string"] + [f"{c} double" for c in features] + ["anomaly_score double"])
-    return vectors.select("source", *features).mapInPandas(score, schema)
+    return (
+        vectors.join(sizes, "source").withColumn("_block", block).drop("_blocks").groupBy("source", "_block")
+        .cogroup(nodes.join(blocks, "source").groupBy("source", "_block"))
+        .applyInPandas(_scorer(features), schema)
+    )
 
 
 def score_rows(scaled: DataFrame, nodes: DataFrame, features: list[str] = FEATURE_COLUMNS) -> DataFrame:

@@ -2,8 +2,8 @@
 
 ``log_sources`` is a small settings table (one row per configured source).
 It is read on the driver to build the plan: each loaded source becomes an
-``IN`` filter on its line table, which Parquet pushes down to the scan, so
-lines of disabled or unknown sources are never parsed.
+``IN`` filter on its line table (a join when there are very many), which
+Parquet pushes down to the scan, so lines of disabled or unknown sources are never parsed.
 """
 
 from __future__ import annotations
@@ -26,8 +26,8 @@ KNOWN_PARSERS = ("apache", "ssh", "windows")
 # Line table holding each format's lines.
 TABLE_OF_PARSER = {parser: table for table, parser in LINE_TABLES.items()}
 
-# A settings table larger than this is not plausible; refuse to plan from it.
-MAX_SOURCES = 100_000
+# Up to this many source names are pushed down to the scan as a list; more are joined with the lines.
+MAX_LISTED_SOURCES = 1000
 
 
 def source_status(log_sources: DataFrame) -> DataFrame:
@@ -66,11 +66,8 @@ class SourcePlan:
 
 def plan_sources(log_sources: DataFrame) -> SourcePlan:
     """Read the settings table on the driver and report sources of unknown type."""
-    rows = source_status(log_sources).limit(MAX_SOURCES + 1).collect()
-    if len(rows) > MAX_SOURCES:
-        raise ValueError(f"log_sources has more than {MAX_SOURCES} rows")
     plan = SourcePlan(loaded={p: [] for p in KNOWN_PARSERS})
-    for r in rows:
+    for r in source_status(log_sources).toLocalIterator():
         if r.status == "loaded":
             plan.loaded[r.parser].append(r.source_name)
         elif r.status == "error":
@@ -88,7 +85,11 @@ def source_lines(line_tables: dict[str, DataFrame], plan: SourcePlan, parser: st
     names = plan.loaded.get(parser) or []
     if not names:
         return None
-    return line_tables[TABLE_OF_PARSER[parser]].where(F.col("source").isin(*names))
+    lines = line_tables[TABLE_OF_PARSER[parser]]
+    if len(names) > MAX_LISTED_SOURCES:
+        loaded = lines.sparkSession.createDataFrame([(n,) for n in names], "source string")
+        return lines.join(loaded, "source", "left_semi").select(lines.columns)
+    return lines.where(F.col("source").isin(*names))
 
 
 def parse_lines(lines: DataFrame, parser: str, year: int = 2026, carry=()) -> DataFrame:

@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
-import datetime as dt
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..schemas import EVENT_COLUMNS, EVENT_SCHEMA
+from ..session import materialize
 from .catalog import ingest_sources, plan_sources
 from .lines import LINE_KEY
 
 STORE_COLUMNS = EVENT_COLUMNS + ["event_date"]
+STORE_SCHEMA = T.StructType([*EVENT_SCHEMA, T.StructField("event_date", T.DateType())])
+PART_SCHEMA = T.StructType([*STORE_SCHEMA, T.StructField("part", T.IntegerType())])
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -27,19 +31,17 @@ def with_event_date(events: DataFrame) -> DataFrame:
 
 
 def read_event_store(spark: SparkSession, path: str) -> DataFrame:
-    """Stored events with their partition columns, in the event column order."""
-    df = spark.read.option("basePath", path).parquet(path)
-    return df.select(
-        *[F.col(n).cast(t).alias(n) for n, t in ((f.name, f.dataType) for f in EVENT_SCHEMA.fields)],
-        F.col("event_date").cast("date").alias("event_date"),
-    )
+    """Stored events in the event column order, with event_date.
+
+    The schema is declared, so a source named 007 stays text.
+    """
+    df = spark.read.schema(STORE_SCHEMA).parquet(path)
+    return df.where(F.col("file_path").isNotNull()).select(*STORE_COLUMNS)
 
 
 def _write_by_day(events: DataFrame, path: str, dynamic: bool) -> None:
-    w = (with_event_date(events)
-         .repartition("source", "event_date")
-         .write.mode("overwrite")
-         .partitionBy("source", "event_date"))
+    # The hint gathers a day's rows into few files, yet splits a large day over several tasks.
+    w = events.hint("rebalance", "source", "event_date").write.mode("overwrite").partitionBy("source", "event_date")
     if dynamic:
         w = w.option("partitionOverwriteMode", "dynamic")
     w.parquet(path)
@@ -51,45 +53,77 @@ def store_events_by_day(events: DataFrame, path: str) -> DataFrame:
     Null times go to the null-date partition. Later jobs that filter on
     event_date read only the matching folders (partition pruning).
     """
-    _write_by_day(events, path, dynamic=False)
+    _write_by_day(with_event_date(events), path, dynamic=False)
     return read_event_store(events.sparkSession, path)
 
 
 def reprocess_date_range(events: DataFrame, path: str, from_date: str, to_date: str) -> DataFrame:
     """Replace the stored events of days from_date..to_date (inclusive) with ``events`` of those days.
 
-    Dynamic partition overwrite replaces only the (source, day) folders being
-    written; other days and the null-date partition stay as they were.
-    Returns the stored rows of the range.
+    Only the (source, day) partitions of the range are overwritten; other days and the null-date partition stay
+    as they were. A stored partition that has no events any more is replaced by one row without a line, which
+    readers skip. Returns the stored rows of the range.
+    """
+    spark = events.sparkSession
+    in_range = F.col("event_date").between(F.lit(from_date).cast("date"), F.lit(to_date).cast("date"))
+    fresh = materialize(with_event_date(events).where(in_range))
+    partition = ["source", "event_date"]
+    stored = read_event_store(spark, path).where(in_range).select(*partition).distinct()
+    emptied = stored.join(fresh.select(*partition).distinct(), partition, "left_anti")
+    emptied = materialize(emptied)
+    _write_by_day(fresh.unionByName(emptied, allowMissingColumns=True), path, dynamic=True)
+    return read_event_store(spark, path).where(in_range)
+
+
+# ---------------------------------------------------------------- event tables that grow part by part
+
+def read_parts(spark: SparkSession, store: str) -> DataFrame:
+    """The event table under ``store``, with the number of the part that added each event."""
+    path = os.path.join(store, "events")
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], PART_SCHEMA)
+    return spark.read.schema(PART_SCHEMA).parquet(path)
+
+
+def append_new_events(events: DataFrame, store: str, part: int) -> None:
+    """Write the events whose line no earlier part holds as part number ``part``.
+
+    Writing a part again replaces it. Copies of a line carry the same time, so only the stored days that occur
+    in ``events`` are read to find them.
     """
-    lo, hi = F.lit(from_date).cast("date"), F.lit(to_date).cast("date")
-    in_range = F.to_date("timestamp").between(lo, hi)
-    _write_by_day(events.where(in_range), path, dynamic=True)
-    stored = read_event_store(events.sparkSession, path)
-    return stored.where(F.col("event_date").between(lo, hi))
+    spark = events.sparkSession
+    staged = os.path.join(store, "staged", f"part={part}")
+    with_event_date(events).write.mode("overwrite").parquet(staged)
+    fresh = spark.read.schema(STORE_SCHEMA).parquet(staged)
+    days = [r.event_date for r in fresh.select("event_date").distinct().collect()]
+    same_day = F.col("event_date").isin([d for d in days if d is not None])
+    if None in days:
+        same_day = same_day | F.col("event_date").isNull()
+    earlier = read_parts(spark, store).where((F.col("part") < part) & same_day).select(*LINE_KEY)
+    (fresh.join(earlier, LINE_KEY, "left_anti").hint("rebalance", "event_date")
+     .write.mode("overwrite").partitionBy("event_date").parquet(os.path.join(store, "events", f"part={part}")))
 
 
 # ---------------------------------------------------------------- incremental ingest
 
-def landing_slices(lines: DataFrame, slice_days: int) -> list[str]:
-    """Start days of the landing slices: consecutive whole days of received_at."""
-    rows = lines.select(F.to_date("received_at").alias("d")).distinct().collect()
-    days = sorted(r.d for r in rows if r.d is not None)
-    if not days:
-        return []
-    first = days[0]
-    starts = sorted({first + dt.timedelta(days=((d - first).days // slice_days) * slice_days) for d in days})
-    return ["s" + d.strftime("%Y%m%d") for d in starts]
+COMMIT_SCHEMA = "batch_id bigint, lines bigint, part int"
 
 
-def _slice_start(slice_id: str) -> str:
-    return dt.datetime.strptime(slice_id[1:], "%Y%m%d").date().isoformat()
+def committed_batches(spark: SparkSession, store: str) -> DataFrame:
+    """Landing batches already ingested, with their line counts and the part that holds them."""
+    path = os.path.join(store, "commits")
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], COMMIT_SCHEMA)
+    return spark.read.schema(COMMIT_SCHEMA).parquet(path)
 
 
-def committed_slices(spark: SparkSession, commit_log: str) -> set[str]:
-    if not path_exists(spark, commit_log):
-        return set()
-    return {r.slice for r in spark.read.schema("slice string, committed_at timestamp_ntz").json(commit_log).collect()}
+def _pending_batches(line_tables: dict[str, DataFrame], done: DataFrame, slice_days: int) -> DataFrame:
+    """Batches that are new or have grown since they were committed, with the slice of days they landed in."""
+    lines = reduce(DataFrame.unionByName, [df.select("batch_id", "received_at") for df in line_tables.values()])
+    batches = lines.groupBy("batch_id").agg(F.count(F.lit(1)).alias("lines"), F.min("received_at").alias("_landed"))
+    day = F.datediff(F.col("_landed").cast("date"), F.lit("1970-01-01").cast("date"))
+    return (batches.join(done, ["batch_id", "lines"], "left_anti")
+            .select("batch_id", "lines", F.floor(day / F.lit(slice_days)).alias("slice")))
 
 
 def ingest_incrementally(
@@ -100,55 +134,32 @@ def ingest_incrementally(
     year: int = 2026,
     stop_after: int | None = None,
 ) -> int:
-    """Ingest landing slices in order into ``store``; returns the slices committed by this call.
+    """Ingest the landing batches that ``store`` lacks, in landing order; returns the parts committed by this call.
 
-    Slices are whole days of received_at (each holds whole landing batches).
-    A slice's events are written to its own folder (overwrite, so a half-written
-    slice is simply redone), minus lines already stored by earlier slices, and
-    then its commit is appended to the commit log. A restart skips committed
-    slices. ``stop_after`` ends the call after that many slices.
+    Batches that landed within the same ``slice_days`` days form one part. Its events are written first, then
+    its batches are committed; a part without a commit is written anew by the next call. A batch that has
+    grown since its commit is read again, and only its new lines are added. ``stop_after`` ends the call after
+    that many parts.
     """
     spark = log_sources.sparkSession
     plan = plan_sources(log_sources)
-    data, commit_log = os.path.join(store, "events"), os.path.join(store, "_commits")
-    union = None
-    for df in line_tables.values():
-        r = df.select("received_at")
-        union = r if union is None else union.unionByName(r)
-    done = committed_slices(spark, commit_log)
-    starts = landing_slices(union, slice_days)
-    ran = 0
-    for i, start in enumerate(starts):
-        if start in done:
-            continue
-        if stop_after is not None and ran >= stop_after:
-            break
-        lo = F.lit(_slice_start(start)).cast("timestamp_ntz")
-        hi = (F.lit(_slice_start(starts[i + 1])).cast("timestamp_ntz") if i + 1 < len(starts) else None)
-        sliced = {}
-        for name, df in line_tables.items():
-            cond = F.col("received_at") >= lo
-            if hi is not None:
-                cond = cond & (F.col("received_at") < hi)
-            sliced[name] = df.where(cond)
-        events = ingest_sources(sliced, log_sources, year, plan)
-        earlier = [s for s in starts[:i] if s in done]
-        if earlier:
-            stored = spark.read.parquet(data).where(F.col("slice").isin(*earlier)).select(*LINE_KEY)
-            events = events.join(stored, LINE_KEY, "left_anti")
-        events.write.mode("overwrite").parquet(os.path.join(data, f"slice={start}"))
-        spark.createDataFrame([(start, dt.datetime.now())], "slice string, committed_at timestamp_ntz") \
-            .coalesce(1).write.mode("append").json(commit_log)
-        done.add(start)
-        ran += 1
-    return ran
+    done = committed_batches(spark, store)
+    part = (done.agg(F.max("part")).first()[0] or 0) + 1
+    pending = materialize(_pending_batches(line_tables, done, slice_days))
+    slices = sorted(r.slice for r in pending.select("slice").distinct().collect())[:stop_after]
+    for number, landed in enumerate(slices, part):
+        batches = pending.where(F.col("slice") == landed)
+        lines = {name: df.join(batches.select("batch_id"), "batch_id", "left_semi") for name, df in line_tables.items()}
+        append_new_events(ingest_sources(lines, log_sources, year, plan), store, number)
+        (batches.select("batch_id", "lines", F.lit(number).alias("part"))
+         .write.mode("overwrite").parquet(os.path.join(store, "commits", f"run={number}")))
+    return len(slices)
 
 
 def read_incremental_store(spark: SparkSession, store: str) -> DataFrame:
-    """Events of committed slices only."""
-    done = committed_slices(spark, os.path.join(store, "_commits"))
-    df = spark.read.parquet(os.path.join(store, "events"))
-    return df.where(F.col("slice").isin(*sorted(done))).select(*EVENT_COLUMNS)
+    """Events of committed parts only."""
+    last = committed_batches(spark, store).agg(F.max("part")).first()[0] or 0
+    return read_parts(spark, store).where(F.col("part") <= last).select(*EVENT_COLUMNS)
 
 
 # ---------------------------------------------------------------- retention

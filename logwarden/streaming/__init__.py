@@ -1,9 +1,7 @@
 """Structured Streaming forms of ingest, bucket counts, rules, de-duplication and scoring.
 
-Line tables arrive as folders of files in landing order. Bucket jobs close a
-bucket on the arrival clock: an event is on time when its line arrives at most
-``lateness`` after its bucket ends; later events are dropped and counted on
-the side. The watermark is set on each event's close time (bucket end plus
-lateness, or its arrival time when later), so it advances with arrivals and
-never passes a bucket that can still receive an on-time event.
+Each line table is a stream of its own, so a table that lags never makes another one's lines late. Bucket jobs
+close a bucket on the arrival clock, the newest ``received_at`` seen: no host's own clock can move it. All state
+is kept as Parquet under the job's folder, one part per micro-batch, so a batch that is repeated after a stop
+replaces its own output.
 """

@@ -1,74 +1,28 @@
-"""Streaming readers and the micro-batch sink."""
+"""Line streams and the run over all input that has landed."""
 
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..schemas import LINE_SCHEMA, LINE_TABLES
+from ..schemas import LINE_SCHEMA
 from ..sources.store import path_exists
 
 
-def line_streams(spark: SparkSession, landing_dir: str, max_files_per_trigger: int = 8) -> dict[str, DataFrame]:
-    """One file stream per line table under ``landing_dir/<table>``, oldest files first."""
-    return {
-        name: spark.readStream.schema(LINE_SCHEMA)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(os.path.join(landing_dir, name))
-        for name in LINE_TABLES
-    }
+def process_landed(spark: SparkSession, landing_dir: str, table: str, checkpoint: str,
+                   process: Callable[[DataFrame, int], None], max_files_per_trigger: int | None = None) -> None:
+    """Hand every file of ``landing_dir/<table>`` that no earlier run has seen to ``process``, then return.
 
-
-def run_to_folder(df: DataFrame, sink: str, checkpoint: str, output_mode: str = "append") -> DataFrame:
-    """Run a streaming DataFrame over all available input and return the sink read back.
-
-    Each micro-batch is written to its own folder named by batch id with
-    overwrite, so a batch replayed after a failure or restart replaces its
-    own output and nothing is written twice. Progress lives in ``checkpoint``.
+    Without ``max_files_per_trigger`` a backlog is one micro-batch. With it, files are taken oldest first.
     """
-    spark = df.sparkSession
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(os.path.join(sink, f"batch={batch_id:012d}"))
-
-    def start(trigger: dict):
-        return (
-            df.writeStream.outputMode(output_mode)
-            .option("checkpointLocation", checkpoint)
-            .foreachBatch(write)
-            .trigger(**trigger)
-            .start()
-        )
-
-    query = start({"availableNow": True})
+    path = os.path.join(landing_dir, table)
+    if not path_exists(spark, path):
+        return
+    reader = spark.readStream.schema(LINE_SCHEMA)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    query = (reader.parquet(path).writeStream.foreachBatch(process)
+             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
-    # The last batch moves the watermark; buckets it closes are emitted by the
-    # next (data-less) batch, which a processing-time trigger runs.
-    query = start({"processingTime": "100 milliseconds"})
-    try:
-        query.processAllAvailable()
-        _wait_for_idle_batch(query)
-    finally:
-        query.stop()
-    return read_folder(spark, sink, df.schema)
-
-
-def _wait_for_idle_batch(query, attempts: int = 50) -> None:
-    """Wait until a trigger finds neither new data nor a watermark change to act on."""
-    import time
-
-    for _ in range(attempts):
-        status = query.status
-        if not status["isDataAvailable"] and not status["isTriggerActive"]:
-            recent = query.recentProgress
-            if recent and recent[-1].get("numInputRows", 0) == 0:
-                return
-        time.sleep(0.2)
-
-
-def read_folder(spark: SparkSession, sink: str, schema) -> DataFrame:
-    if not path_exists(spark, sink):
-        return spark.createDataFrame([], schema)
-    df = spark.read.schema(schema).parquet(sink)
-    return df.select(*[f.name for f in schema.fields])
