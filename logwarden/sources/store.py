@@ -26,6 +26,10 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def empty_table(spark: SparkSession, schema: T.StructType) -> DataFrame:
+    return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema])
+
+
 def with_event_date(events: DataFrame) -> DataFrame:
     return events.withColumn("event_date", F.to_date("timestamp"))
 
@@ -81,7 +85,7 @@ def read_parts(spark: SparkSession, store: str) -> DataFrame:
     """The event table under ``store``, with the number of the part that added each event."""
     path = os.path.join(store, "events")
     if not path_exists(spark, path):
-        return spark.createDataFrame([], PART_SCHEMA)
+        return empty_table(spark, PART_SCHEMA)
     return spark.read.schema(PART_SCHEMA).parquet(path)
 
 

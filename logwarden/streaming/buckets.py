@@ -14,8 +14,8 @@ from pyspark.sql import types as T
 from ..functions.timefmt import bucket_start
 from ..schemas import EVENT_SCHEMA, LINE_TABLES
 from ..sources import catalog
-from ..sources.store import path_exists
-from .sources import process_landed
+from ..sources.store import empty_table, path_exists
+from .sources import finish, start_landed
 
 _DETECTOR_COLUMNS = ["source", "file_path", "line_no", "timestamp", "source_ip", "action", "port", "status"]
 ARRIVED_SCHEMA = T.StructType(
@@ -62,7 +62,7 @@ class BucketStream:
 
     def _events(self, table: str, part: str, batch: int) -> DataFrame:
         if batch < 0:
-            return self.spark.createDataFrame([], ARRIVED_SCHEMA)
+            return empty_table(self.spark, ARRIVED_SCHEMA)
         return self.spark.read.schema(ARRIVED_SCHEMA).parquet(self._path(table, part, batch))
 
     def _closed(self, clock: dt.datetime | None):
@@ -90,16 +90,18 @@ class BucketStream:
             waiting.where(~self._closed(now)).write.mode("overwrite").parquet(self._path(table, "open", batch))
             self.emit(waiting.where(self._closed(now))).write.mode("overwrite") \
                 .parquet(self._path(table, "emitted", batch))
-            self.spark.createDataFrame([(batch, now)], CLOCK_SCHEMA).coalesce(1).write.mode("overwrite") \
-                .parquet(self._path(table, "clock", batch))
+            (self.spark.range(0, 1, 1, 1).select(F.lit(now).cast("timestamp_ntz").alias("clock"))
+             .write.mode("overwrite").parquet(self._path(table, "clock", batch)))
 
         return process
 
     def run(self, landing_dir: str, max_files_per_trigger: int | None = None) -> BucketStream:
         """Process all lines that landed since the last run."""
-        for table in self.tables:
-            process_landed(self.spark, landing_dir, table, self._path(table, "_checkpoint"), self._process(table),
-                           max_files_per_trigger)
+        finish([
+            start_landed(self.spark, landing_dir, table, self._path(table, "_checkpoint"), self._process(table),
+                         max_files_per_trigger)
+            for table in self.tables
+        ])
         return self
 
     def results(self, complete: bool = True) -> DataFrame:
@@ -107,7 +109,7 @@ class BucketStream:
 
         The latter are not stored: should more lines land after all, they are counted with them.
         """
-        empty = self.emit(self.spark.createDataFrame([], ARRIVED_SCHEMA))
+        empty = self.emit(empty_table(self.spark, ARRIVED_SCHEMA))
         parts = []
         for table in self.tables:
             last, _ = self._last_clock(table)
@@ -125,7 +127,7 @@ class BucketStream:
             self.spark.read.schema(ARRIVED_SCHEMA).parquet(self._path(table, "arrived"))
             .where(F.col("received_at") > F.col("closes_at")).select("source", "file_path", "line_no")
             for table in self.tables if path_exists(self.spark, self._path(table, "arrived"))
-        ] or [self.spark.createDataFrame([], ARRIVED_SCHEMA).select("source", "file_path", "line_no")]
+        ] or [empty_table(self.spark, ARRIVED_SCHEMA).select("source", "file_path", "line_no")]
         lines = reduce(DataFrame.unionByName, late).distinct()
         return lines.groupBy("source").agg(F.count(F.lit(1)).alias("late_events"))
 

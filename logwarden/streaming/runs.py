@@ -21,10 +21,10 @@ from ..operators.timeseries import count_statistics, counts_by_ip, counts_by_key
 from ..plans import maintenance as mt
 from ..schemas import EVENT_COLUMNS, LINE_TABLES
 from ..sources import catalog
-from ..sources.store import append_new_events, path_exists, read_parts
+from ..sources.store import append_new_events, empty_table, path_exists, read_parts
 from ..sources.tables import LogTables, read_log_sources
 from .buckets import BucketStream
-from .sources import process_landed
+from .sources import finish, start_landed
 
 SPLIT = "2026-03-16 00:00:00"
 
@@ -34,7 +34,7 @@ def ingest_events(spark: SparkSession, landing_dir: str, tables_dir: str, out_di
     """Append parsed events of loaded sources to the event table as lines land, each line once."""
     log_sources = read_log_sources(spark, tables_dir)
     plan = catalog.plan_sources(log_sources)
-    stores = []
+    stores, queries = [], []
     for table, parser in LINE_TABLES.items():
         if not plan.loaded.get(parser):
             continue
@@ -44,11 +44,13 @@ def ingest_events(spark: SparkSession, landing_dir: str, tables_dir: str, out_di
         def append(lines: DataFrame, batch: int, table=table, own=own, store=store) -> None:
             append_new_events(catalog.ingest_sources({table: lines}, log_sources, plan=own), store, batch)
 
-        process_landed(spark, landing_dir, table, os.path.join(store, "_checkpoint"), append, max_files_per_trigger)
-        stores.append(read_parts(spark, store).select(*EVENT_COLUMNS))
+        queries.append(start_landed(spark, landing_dir, table, os.path.join(store, "_checkpoint"), append,
+                                    max_files_per_trigger))
+        stores.append(store)
     if not stores:
         raise ValueError("no loaded log source")
-    return reduce(DataFrame.unionByName, stores)
+    finish(queries)
+    return reduce(DataFrame.unionByName, [read_parts(spark, store).select(*EVENT_COLUMNS) for store in stores])
 
 
 def _buckets(spark, landing_dir, tables_dir, out_dir, name, window_minutes, emit, max_files=None) -> BucketStream:
@@ -124,7 +126,7 @@ def alerts_to_store(spark: SparkSession, landing_dir: str, tables_dir: str, out_
 
     def kept(until: dt.datetime | None = None) -> DataFrame:
         if not path_exists(spark, final):
-            return spark.createDataFrame([], final_schema)
+            return empty_table(spark, final_schema)
         stored = spark.read.schema(final_schema).parquet(final)
         return stored if until is None else stored.where(F.col("until") < F.lit(until))
 
@@ -178,12 +180,13 @@ def zscore_scoring(spark: SparkSession, landing_dir: str, tables_dir: str, out_d
 
 def forest_scoring(spark: SparkSession, landing_dir: str, tables_dir: str, out_dir: str,
                    split: str = SPLIT) -> DataFrame:
-    """Bucket counts from ``split`` on, scored with a forest fitted once on earlier buckets."""
+    """Bucket counts from ``split`` on, scored with a forest fitted once on earlier buckets.
+
+    A score depends on nothing but its count and the stored forest, so only the counts are kept between runs.
+    """
     model = os.path.join(out_dir, "forest_model")
     if not path_exists(spark, os.path.join(model, "cutoffs", "_SUCCESS")):
         mt.fit_forest_model(_batch_counts(spark, tables_dir), split, model)
 
-    def score(events: DataFrame) -> DataFrame:
-        return mt.score_with_forest(counts_by_ip(events, 5), split, model)
-
-    return _buckets(spark, landing_dir, tables_dir, out_dir, "forest_scoring", 5, score).results()
+    closed = _buckets(spark, landing_dir, tables_dir, out_dir, "forest_counts", 5, partial(counts_by_ip, window_minutes=5))
+    return mt.score_with_forest(closed.results(), split, model)

@@ -3,6 +3,8 @@
 import datetime as dt
 import math
 
+from pyspark.sql import functions as F
+
 from logwarden.operators import forest as fo
 from logwarden.plans.detection import ml_features
 
@@ -49,3 +51,14 @@ def test_score_with_stored_forest_laws(spark, data_dir, out_dir):
             assert g[g.is_anomaly].anomaly_score.min() > g[~g.is_anomaly].anomaly_score.max()
     same = scored.groupby(["source", "event_count", "hour_of_day", "day_of_week"]).anomaly_score.nunique()
     assert (same == 1).all()
+
+
+def test_many_sources_are_scored_by_their_own_forest(spark):
+    start = dt.datetime(2026, 3, 2)
+    rows = [(f"s{s}", start + dt.timedelta(hours=i), "192.0.2.1", 90 if i == 7 else 3 + i % 2)
+            for s in range(150) for i in range(12)]
+    counts = spark.createDataFrame(rows, "source string, timestamp timestamp_ntz, source_ip string, event_count bigint")
+    found = fo.isolation_forest(ml_features(counts), contamination=0.05, n_trees=10)
+    assert found.where("anomaly_score IS NULL").count() == 0
+    top = found.groupBy("source").agg(F.max_by("event_count", "anomaly_score").alias("top"))
+    assert top.where("top = 90").count() >= 140
