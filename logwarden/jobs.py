@@ -24,6 +24,7 @@ from .plans import detection as dp
 from .plans import maintenance as mt
 from .plans import investigate as iv
 from .plans import run as rn
+from .plans.detection import DETECTOR_COLUMNS
 from .plans.settings import RunSettings, configured_run
 from .session import materialize, work_dir
 from .functions.text import is_content_raw
@@ -54,9 +55,6 @@ def distinct_events(spark: SparkSession, tables_dir: str, year: int = DEFAULT_YE
     return catalog.ingest_sources(t.line_tables(), t.log_sources, year)
 
 
-DETECTOR_COLUMNS = ["source", "file_path", "line_no", "timestamp", "source_ip", "action", "port", "status"]
-
-
 def detector_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The event columns the detectors read, parsed once and written to the checkpoint folder.
 
@@ -70,6 +68,16 @@ def _counts(spark, tables_dir, w=5):
     return ts.counts_by_ip(events(spark, tables_dir), w)
 
 
+def _stored_counts(spark, tables_dir, w=5):
+    """Bucket counts written once, for jobs that read them for their statistics and again to score them."""
+    return materialize(_counts(spark, tables_dir, w))
+
+
+def _events_of(spark, tables_dir, log_type: str) -> DataFrame:
+    """Events of one format; the line tables of the others are not read."""
+    return events(spark, tables_dir).where(F.col("log_type") == log_type)
+
+
 def _run_alerts(spark, tables_dir) -> DataFrame:
     """Rule and statistical alerts of a run, de-duplicated and numbered."""
     return dp.run_alerts(detector_events(spark, tables_dir), include_statistical=True)
@@ -190,11 +198,11 @@ def approx_count_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def zscore_anomalies(spark: SparkSession, tables_dir: str, threshold: float = 3.0) -> DataFrame:
-    return st.zscore_anomalies(_counts(spark, tables_dir), threshold)
+    return st.zscore_anomalies(_stored_counts(spark, tables_dir), threshold)
 
 
 def iqr_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return st.iqr_anomalies(_counts(spark, tables_dir))
+    return st.iqr_anomalies(_stored_counts(spark, tables_dir))
 
 
 def statistical_detection(spark: SparkSession, tables_dir: str, method: str = "zscore",
@@ -203,7 +211,7 @@ def statistical_detection(spark: SparkSession, tables_dir: str, method: str = "z
 
 
 def zscore_threshold_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return st.zscore_threshold_sweep(_counts(spark, tables_dir))
+    return st.zscore_threshold_sweep(_stored_counts(spark, tables_dir))
 
 
 def rolling_zscore(spark: SparkSession, tables_dir: str, trailing_buckets: int = 12) -> DataFrame:
@@ -215,7 +223,7 @@ def time_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def standardize_features(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return fe.standardize_features(fe.time_features(_counts(spark, tables_dir)))
+    return fe.standardize_features(fe.time_features(_stored_counts(spark, tables_dir)))
 
 
 def detection_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -234,13 +242,13 @@ def ml_detection(spark: SparkSession, tables_dir: str, contamination: float = 0.
 
 def fit_forest_model(spark: SparkSession, tables_dir: str, split: str = "2026-03-16 00:00:00",
                      out_dir: str | None = None) -> DataFrame:
-    return mt.fit_forest_model(_counts(spark, tables_dir), split, _out(spark, tables_dir, out_dir, "forest_model"))
+    return mt.fit_forest_model(_stored_counts(spark, tables_dir), split, _out(spark, tables_dir, out_dir, "forest_model"))
 
 
 def score_with_forest(spark: SparkSession, tables_dir: str, split: str = "2026-03-16 00:00:00",
                       out_dir: str | None = None) -> DataFrame:
     model = _out(spark, tables_dir, out_dir, "forest_model")
-    counts = _counts(spark, tables_dir).persist()
+    counts = _stored_counts(spark, tables_dir)
     mt.fit_forest_model(counts, split, model)
     return mt.score_with_forest(counts, split, model)
 
@@ -252,11 +260,11 @@ def brute_force(spark: SparkSession, tables_dir: str, threshold: int = 10, w: in
 
 
 def port_scan(spark: SparkSession, tables_dir: str, threshold: int = 50, w: int = 60) -> DataFrame:
-    return rules.port_scan(events(spark, tables_dir), threshold, w)
+    return rules.port_scan(_events_of(spark, tables_dir, "ssh_auth"), threshold, w)
 
 
 def approx_port_scan(spark: SparkSession, tables_dir: str, threshold: int = 50, w: int = 60) -> DataFrame:
-    return rules.approx_port_scan(events(spark, tables_dir), threshold, w)
+    return rules.approx_port_scan(_events_of(spark, tables_dir, "ssh_auth"), threshold, w)
 
 
 def rule_findings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -264,7 +272,7 @@ def rule_findings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def http_error_spike(spark: SparkSession, tables_dir: str, threshold: int = 50, w: int = 5) -> DataFrame:
-    return rules.http_error_spike(events(spark, tables_dir), threshold, w)
+    return rules.http_error_spike(_events_of(spark, tables_dir, "apache_access"), threshold, w)
 
 
 def unique_ip_surge(spark: SparkSession, tables_dir: str, threshold: int = 100, w: int = 60) -> DataFrame:
@@ -282,7 +290,7 @@ def approx_heavy_hitter_ips(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- alerts
 
 def findings_to_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return al.findings_to_alerts(rules.rule_findings(events(spark, tables_dir))).drop("count_source_ip")
+    return al.findings_to_alerts(rules.rule_findings(detector_events(spark, tables_dir))).drop("count_source_ip")
 
 
 def anomalies_to_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:

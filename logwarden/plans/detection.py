@@ -14,18 +14,20 @@ from ..operators.timeseries import count_statistics, counts_by_ip
 from ..session import materialize
 
 ML_WINDOW_MINUTES = 5
+# What the detectors read of an event, and the line it comes from.
+DETECTOR_COLUMNS = ["source", "file_path", "line_no", "timestamp", "source_ip", "action", "port", "status"]
 
 
 def statistical_detection(
     events: DataFrame, method: str = "zscore", threshold: float = 3.0, window_minutes: int = 5
 ) -> DataFrame:
     """Count events by address and bucket, then score with the named detector per source."""
-    return score_counts(counts_by_ip(events, window_minutes), method, threshold)
+    return score_counts(materialize(counts_by_ip(events, window_minutes)), method, threshold)
 
 
 def ml_features(counts: DataFrame) -> DataFrame:
     """time_features plus their per-source standardised columns."""
-    feats = fe.time_features(counts)
+    feats = fe.time_features(materialize(counts))
     return fe.apply_scaling(feats, fe.scaling_parameters(feats))
 
 
@@ -41,18 +43,16 @@ def detection_matrix(events: DataFrame, contamination: float = 0.05) -> DataFram
     The counts are shared by every detector; statistics are computed once.
     """
     counts = materialize(counts_by_ip(events, 5))
-    stats = count_statistics(counts)
-    z = zscore_anomalies(counts, 3.0, stats).select(
-        "source", "timestamp", "source_ip", "event_count", F.col("is_anomaly").alias("z_flag")
-    )
-    iqr = iqr_anomalies(counts, stats).select("source", "timestamp", "source_ip", F.col("is_anomaly").alias("iqr_flag"))
+    stats = materialize(count_statistics(counts))
+    scored = zscore_anomalies(counts, 3.0, stats).withColumnRenamed("is_anomaly", "z_flag")
+    scored = iqr_anomalies(scored, stats).withColumnRenamed("is_anomaly", "iqr_flag")
     bf = rules.brute_force(events).select("source", "timestamp", "source_ip", F.lit(True).alias("brute_force_flag"))
     ml = fo.isolation_forest(ml_features(counts), contamination).select(
         "source", "timestamp", "source_ip", F.col("is_anomaly").alias("ml_flag")
     )
     key = ["source", "timestamp", "source_ip"]
     return (
-        z.join(iqr, key).join(bf, key, "left").join(ml, key, "left")
+        scored.join(bf, key, "left").join(ml, key, "left")
         .select(
             *key, "event_count", "z_flag", "iqr_flag",
             F.coalesce(F.col("brute_force_flag"), F.lit(False)).alias("brute_force_flag"),

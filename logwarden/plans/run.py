@@ -12,7 +12,9 @@ from ..operators import alerts as al
 from ..operators import reports as rp
 from ..operators import rules
 from ..sources import catalog
+from ..session import materialize
 from . import detection as dp
+from .detection import DETECTOR_COLUMNS
 
 log = logging.getLogger("logwarden")
 
@@ -50,7 +52,9 @@ def summarise(
 
 def run_summary(line_tables: dict[str, DataFrame], log_sources: DataFrame, year: int = 2026) -> DataFrame:
     plan = catalog.plan_sources(log_sources)
-    events = catalog.parse_sources(line_tables, log_sources, year, plan)
+    events = materialize(
+        catalog.parse_sources(line_tables, log_sources, year, plan).select(*DETECTOR_COLUMNS).distinct()
+    )
     unparsed = catalog.classified_lines(line_tables, plan, year).where(F.col("kind") == "unparsed")
     return summarise(
         plan, events, unparsed, dp.statistical_detection(events), dp.ml_detection(events),

@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -36,11 +37,12 @@ def work_dir(spark: SparkSession, *parts: str) -> str:
 
 
 def materialize(df):
-    """Write a small intermediate table to the checkpoint folder and cut its lineage.
+    """Write an intermediate table to the checkpoint folder as Parquet and read it back.
 
     Used where a plan reads the same input several times (self-joins, counts
     then numbering), so upstream parsing runs once and a lost executor
     re-reads the written table instead of recomputing the lineage.
     """
-    work_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = work_dir(df.sparkSession, "intermediate", uuid.uuid4().hex)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -145,29 +145,31 @@ def classified_lines(
 ) -> DataFrame:
     """Distinct lines of loaded sources with how ingest treats each one.
 
-    Columns: source, log_type (the parser), file_path, line_no, line (raw),
-    copies, kind ('skipped', 'unparsed' or 'event') and no_time (an event
-    whose time is impossible).
+    Columns: source, log_type (the parser), file_path, line_no, line (raw, of
+    unparsed lines only), copies, kind ('skipped', 'unparsed' or 'event') and
+    no_time (an event whose time is impossible). Lines are classified before
+    their copies are counted, so the text of parsed lines is not shuffled.
     """
     parts = []
     for parser in KNOWN_PARSERS:
         lines = source_lines(line_tables, plan, parser)
         if lines is None:
             continue
-        # Copies are exact, so grouping on every column keeps one of each.
-        distinct = lines.groupBy("source", *LINE_KEY, "line").agg(F.count(F.lit(1)).alias("copies"))
-        c = with_clean_line(distinct)
+        c = with_clean_line(lines)
         clean = F.col("clean")
         matched = clean.rlike(grammars.GRAMMARS[parser])
         kind = (
             F.when(~is_content(clean), "skipped").when(~matched, "unparsed").otherwise("event")
         )
         no_time = (kind == "event") & grammars.event_time(parser, clean, year).isNull()
+        classified = c.select(
+            "source", *LINE_KEY, F.when(kind == "unparsed", F.col("line")).alias("line"),
+            kind.alias("kind"), no_time.alias("no_time"), F.xxhash64("line").alias("_text"),
+        )
+        # Copies are exact, so grouping on every column keeps one of each.
         parts.append(
-            c.select(
-                "source", F.lit(parser).alias("log_type"), "file_path", "line_no", "line", "copies",
-                kind.alias("kind"), no_time.alias("no_time"),
-            )
+            classified.groupBy(*classified.columns).agg(F.count(F.lit(1)).alias("copies"))
+            .select("source", F.lit(parser).alias("log_type"), *LINE_KEY, "line", "copies", "kind", "no_time")
         )
     if not parts:
         raise ValueError("no loaded log source")
