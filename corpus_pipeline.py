@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from logwarden.llm import balanced_mix, byte_pairs, digest_index, near_copies, quality_model
 from logwarden.llm.tables import read_table, scratch_path, stored
 
+NEAR_PERCENT = 80  # of their word shingles that two documents share, from which one of them is dropped
+
 
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     """Documents whose doc_id is not in ``dropped``; those without one stay."""
@@ -32,7 +34,7 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one document of each group of near-copies."""
-    return _without(docs, near_copies.group_near_copies(docs).where("NOT kept"))
+    return _without(docs, near_copies.group_near_copies(docs, NEAR_PERCENT).where("NOT kept"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

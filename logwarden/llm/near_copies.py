@@ -1,7 +1,7 @@
 """Near-copies: documents linked by the similarity of their word shingles, and their groups.
 
 Each document gets a signature of ``SYMBOLS`` minhashes of 16 bits. A multi-index join finds
-every pair of signatures that differ in at most ``MAX_DIFFERENCE`` symbols: the signature is cut
+every pair of signatures that differ in at most ``allowed_difference`` symbols: the signature is cut
 into chunks which may err by 0 or 1 symbols so that, by the pigeonhole principle, one chunk of
 such a pair stays within its allowance; each way to err is a key. Pairs that the signatures
 admit are then confirmed on the full shingle sets.
@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from itertools import combinations
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -22,11 +23,10 @@ from logwarden.llm.tables import map_texts, probably_in, read_table, stored
 from logwarden.llm.words import mix, range_hashes, stretches, word_bounds, word_hashes
 
 SHINGLE = 5
-LEAST_PERCENT = 85  # of the union that two linked sets share
+LEAST_PERCENT = 85  # of the union that two linked sets share, unless the caller says otherwise
 SYMBOLS = 64
 CHUNKS = 16
-# At 85% likeness a symbol differs with chance 0.15: more than 21 of 64 do in about 1 pair of 10,000.
-MAX_DIFFERENCE = 21
+MISSED = 1e-4  # of the pairs just alike enough, the share whose signatures may differ too much
 BLOCK_ROWS = 256  # signatures compared with each other at once
 TEXT_BLOCK = 6_000_000  # characters of text, and
 TEXT_ROWS = 1_000  # documents whose sets are compared at once
@@ -36,6 +36,18 @@ _FACTORS = _RANDOM.integers(0, 2**32, SYMBOLS, np.uint32) | np.uint32(1)
 _SHIFTS = _RANDOM.integers(0, 2**32, SYMBOLS, np.uint32)
 
 
+def allowed_difference(least_percent: int) -> int:
+    """The fewest symbols that signatures must be let differ in, to miss at most ``MISSED`` of the pairs.
+
+    A symbol of two sets that share ``least_percent`` of their union differs with the chance of the rest."""
+    unlike, beyond = 1 - least_percent / 100, 1.0
+    for most in range(SYMBOLS):
+        beyond -= comb(SYMBOLS, most) * unlike**most * (1 - unlike) ** (SYMBOLS - most)
+        if beyond <= MISSED:
+            return most
+    return SYMBOLS
+
+
 def chunk_keys(symbols: int, chunks: int, most: int) -> list[tuple[int, ...]]:
     """The symbol positions that make up each key.
 
@@ -119,11 +131,11 @@ def _in_blocks(df: DataFrame, blocks: str, by: str, *keys: str) -> DataFrame:
     )
 
 
-def _candidate_links(classes: DataFrame) -> DataFrame:
-    """Links that connect all signatures with at most ``MAX_DIFFERENCE`` differing symbols.
+def _candidate_links(classes: DataFrame, most: int) -> DataFrame:
+    """Links that connect all signatures with at most ``most`` differing symbols.
 
     Of the pairs within a group only a spanning forest leaves the task."""
-    keys = chunk_keys(SYMBOLS, CHUNKS, MAX_DIFFERENCE)
+    keys = chunk_keys(SYMBOLS, CHUNKS, most)
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -159,14 +171,14 @@ def _candidate_links(classes: DataFrame) -> DataFrame:
             to = np.cumsum(lists.value_lengths().to_numpy())
             size = np.diff(to, prepend=0)
             two = to[size == 2] - 2
-            two = two[(matrix[two] != matrix[two + 1]).sum(1) <= MAX_DIFFERENCE]
+            two = two[(matrix[two] != matrix[two + 1]).sum(1) <= most]
             a, b = [ids[two]], [ids[two + 1]]
             for end, n in zip(to[size > 2], size[size > 2], strict=True):
                 own, part = ids[end - n : end], matrix[end - n : end]
                 unlike = np.zeros((n, n), np.uint8)
                 for k in range(SYMBOLS):
                     unlike += part[:, k, None] != part[None, :, k]
-                root = _forest(unlike <= MAX_DIFFERENCE)
+                root = _forest(unlike <= most)
                 a.append(own)
                 b.append(own[root])
             a, b = np.concatenate(a), np.concatenate(b)
@@ -175,8 +187,8 @@ def _candidate_links(classes: DataFrame) -> DataFrame:
     return groups.mapInArrow(compare, "a bigint, b bigint")
 
 
-def _confirm(docs: DataFrame, near: DataFrame) -> DataFrame:
-    """Links between the documents of each candidate group whose full sets are alike enough.
+def _confirm(docs: DataFrame, near: DataFrame, least_percent: int) -> DataFrame:
+    """Links between the documents of each candidate group whose full sets share ``least_percent`` of their union.
 
     ``near`` has id and root. A spanning forest of the true links leaves each task."""
     # Most documents have no near-copy; their texts are not shuffled.
@@ -206,16 +218,17 @@ def _confirm(docs: DataFrame, near: DataFrame) -> DataFrame:
             part[row[a:b], column[a:b] - start] = 1
             shared += part @ part.T
         union = size[:, None] + size[None, :] - shared
-        root = _forest(100 * shared.astype(np.float64) >= LEAST_PERCENT * union)
+        root = _forest(100 * shared.astype(np.float64) >= least_percent * union)
         linked = ids != ids[root]
         return pa.table({"a": ids[linked], "b": ids[root][linked]})
 
     return dealt.select("root", "low", "high", "id", "text").groupBy("root", "low", "high").applyInArrow(compare, "a bigint, b bigint")
 
 
-def group_near_copies(docs: DataFrame) -> DataFrame:
+def group_near_copies(docs: DataFrame, least_percent: int = LEAST_PERCENT) -> DataFrame:
     """Group documents connected by links between like shingle sets; the smallest doc_id of a group stays.
 
+    Sets are alike when they share at least ``least_percent`` of their union.
     Words are runs of anything but ASCII white space, A-Z in lower case. Null, empty and blank
     texts have no shingles and are linked with nothing. Rows with a null doc_id are left out;
     rows repeated with their doc_id share its verdict.
@@ -227,9 +240,9 @@ def group_near_copies(docs: DataFrame) -> DataFrame:
         signed.where("n_shingles > 0").groupBy("k1", "k2").agg(F.min("doc_id").alias("id"), F.min("signature").alias("signature")),
         "shingle-sets",
     )
-    near = component_roots(_candidate_links(classes))
+    near = component_roots(_candidate_links(classes, allowed_difference(least_percent)))
     near = stored(near.select(F.col("node").alias("id"), "root").union(near.select("root", "root").distinct()), "near-groups")
-    roots = component_roots(_confirm(docs, near))
+    roots = component_roots(_confirm(docs, near, least_percent))
     classes = stored(
         classes.join(roots, F.col("id") == F.col("node"), "left").select("k1", "k2", F.coalesce("root", "id").alias("component_id")),
         "components",

@@ -7,6 +7,7 @@ from collections import defaultdict
 
 import pytest
 
+import corpus_pipeline
 from logwarden.llm import digest_index, near_copies, repeated_passages
 from logwarden.llm.tables import scratch_path
 
@@ -78,6 +79,17 @@ def test_near_copies(docs):
     assert near_copies.group_near_copies(docs.limit(0)).count() == 0
 
 
+def test_corpus_keeps_one_of_two_documents_that_are_four_fifths_alike(spark):
+    words = [f"word{i}" for i in range(100)]
+    edited = ["new" if i in (30, 60) else w for i, w in enumerate(words)]  # 86 of 106 shingles are shared
+    other = ["new" if i in (20, 40, 60) else w for i, w in enumerate(words[::-1])]
+    rows = [(i, " ".join(w)) for i, w in enumerate((words, edited, other))]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    assert {r.doc_id for r in corpus_pipeline.drop_near_copies(spark, docs, "").collect()} == {0, 2}
+    assert near_copies.group_near_copies(docs).where("kept").count() == 3
+    assert [near_copies.allowed_difference(p) for p in (100, 85, 80)] == [0, 21, 26]
+
+
 def test_every_pair_within_the_allowed_difference_shares_a_key():
     keys = near_copies.chunk_keys(12, 4, 5)
     rnd = random.Random(1)
