@@ -29,18 +29,26 @@ _TOKEN = re.compile(
 _NAMES = re.compile(r"""(?:^|\s)(class|id|role|aria-label|data-main)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.IGNORECASE)
 _PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
-# Elements whose content is never text of the page.
-SILENT = frozenset("script style noscript template title svg math iframe object textarea select option canvas".split())
+# Elements whose content is never text of the page. Those of the first kind hold no tags and reach to their
+# end tag; the others hold elements, so a missing end tag is made up for by the end of what they stand in.
+RAW = frozenset("script style noscript title textarea iframe".split())
+HIDDEN = frozenset("template svg object select option canvas annotation annotation-xml".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike "
-    "strong sub sup time tt u var wbr".split()
+    "strong sub sup time tt u var wbr "
+    "math semantics annotation annotation-xml maction menclose merror mfenced mfrac mi mmultiscripts mn mo mover mpadded mphantom "
+    "mprescripts mroot mrow ms mspace msqrt mstyle msub msubsup msup mtable mtd mtext mtr munder munderover none".split()
 )
 # An opening tag of the first kind ends an open element of the second.
 CLOSED_BY = {"p": {"p"}, "li": {"li"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"tr", "td", "th"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}}
+CLOSED_BY |= {"option": {"option"}, "optgroup": {"option", "optgroup"}}
 
 TAGS = ("article", "main", "nav", "header", "footer", "aside", "form", "table", "ul", "ol", "figure", "button", "head")
 OWN_TAGS = ("p", "h1", "h2", "h3", "li", "div", "td", "blockquote", "pre", "dd", "figcaption", "section", "body")
+# Opening tags that no drawing has: they end an open <svg>, unless they stand in a part of it that may hold HTML.
+NOT_DRAWN = (INLINE | {*TAGS, *OWN_TAGS, "h4", "h5", "h6", "dl", "dt", "hr"}) - {"a", "font"}
+HTML_IN_SVG = frozenset(("foreignobject", "desc"))
 # Words in class, id and role names that hint at what an element is for.
 HINTS = {
     "main": "article content post entry story body main text prose",
@@ -83,7 +91,7 @@ def leaf_blocks(page: str) -> list[Block]:
     stack: list[tuple[str, tuple[int, ...], bool, int]] = []  # tag, features it gives, main, its place in the page
     parts: list[str] = []
     linked = n_text = at = previous = 0
-    in_link = False
+    in_link = hidden = False
 
     def close_block() -> None:
         nonlocal linked, n_text, previous
@@ -111,7 +119,7 @@ def leaf_blocks(page: str) -> list[Block]:
 
     def add(text: str) -> None:
         nonlocal linked, n_text
-        if text:
+        if text and not hidden:
             parts.append(text)
             n_text += len(text)
             linked += len(text) * in_link
@@ -122,6 +130,11 @@ def leaf_blocks(page: str) -> list[Block]:
         end, tag = token[1], (token[2] or "").lower()
         if not tag:
             continue
+        if hidden and not end and tag in NOT_DRAWN:
+            holders = [t for t, *_ in stack]
+            if "svg" in holders and HTML_IN_SVG.isdisjoint(holders):
+                del stack[holders.index("svg") :]
+                hidden = any(t in HIDDEN for t, *_ in stack)
         if tag not in INLINE:
             close_block()
         elif tag == "br":
@@ -130,13 +143,14 @@ def leaf_blocks(page: str) -> list[Block]:
             if any(t == tag for t, *_ in stack):
                 while stack.pop()[0] != tag:
                     pass
-        elif tag in SILENT:
+        elif tag in RAW and not (hidden and token[3].endswith("/") and any(t == "svg" for t, *_ in stack)):
             closing = re.compile(rf"</{re.escape(tag)}\b[^>]*>", re.IGNORECASE).search(page, at)
             at = closing.end() if closing else len(page)
             continue
         elif tag not in VOID and not token[3].endswith("/"):
-            while stack and tag not in INLINE and stack[-1][0] in (INLINE | CLOSED_BY.get(tag, set())):
-                if stack.pop()[0] in CLOSED_BY.get(tag, ()):
+            closed = CLOSED_BY.get(tag, frozenset())
+            while stack and (stack[-1][0] in closed or tag not in INLINE and tag not in HIDDEN and stack[-1][0] in INLINE):
+                if stack.pop()[0] in closed:
                     break
             given, main = [_AT[f"in {tag}"]] if tag in TAGS else [], False
             for name, value in _NAMES.findall(token[3]):
@@ -144,6 +158,7 @@ def leaf_blocks(page: str) -> list[Block]:
                 given += [_AT[f"named {_HINT_OF[w]}"] for x in _PART.findall(value) if (w := x.lower()) in _HINT_OF]
             stack.append((tag, tuple(given), main, at))
         in_link = any(t == "a" for t, *_ in stack)
+        hidden = any(t in HIDDEN for t, *_ in stack)
     add(page[at:])
     close_block()
     if blocks:

@@ -98,6 +98,26 @@ def test_page_text_leaves_boilerplate_out():
     assert page_text.leaf_blocks("") == [] and field.main_blocks([]) == []
 
 
+def test_hidden_elements_without_end_tag_keep_the_rest_of_the_page():
+    def texts(page):
+        return [b.text for b in page_text.leaf_blocks(page)]
+
+    for hidden in (
+        "<svg class='icon' />",
+        "<svg><path d='M0'><title>Icon</title><style/><text>Drawn</text></svg>",
+        "<svg><g><path d='M0'>",
+        "<svg><foreignObject><div>Drawn</div></foreignObject></svg>",
+        "<datalist id=x><option value=a>A<option value=b>B</datalist>",
+        "<select><optgroup><option>A<option>B</select>",
+        "<template><div><p>Later</div></template>",
+        "<div><canvas>Old browser</div>",
+        "<script>if (a </b>/) '<p>'</script>",
+    ):
+        assert texts(f"<article>{hidden}<p>First.</p><svg></svg><p>Second.</p></article>") == ["First.", "Second."], hidden
+    formula = "<math><semantics><mrow><mi>x</mi><mo>=</mo><mn>2</mn></mrow><annotation>x = 2</annotation></semantics></math>"
+    assert texts(f"<p>So {formula} holds.</p><p>Next.") == ["So x=2 holds.", "Next."]
+
+
 def test_archive_round_trip(spark):
     same = "é" * 600
     pages = [(1, "http://a/x?y", same), (2, None, same), (3, "http://a/\r\nb", "WARC/1.1\r\n\r\n\r\n"), (4, "u", None), (5, "u", "short"), (6, "u", "short")]
