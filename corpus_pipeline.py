@@ -6,6 +6,8 @@ again as the next stage's documents, so a run that loses executors goes on from
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,26 +17,36 @@ from logwarden.llm.tables import read_table, scratch_path, stored
 NEAR_PERCENT = 80  # of their word shingles that two documents share, from which one of them is dropped
 
 
-def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """Documents whose doc_id is not in ``dropped``; those without one stay."""
-    return docs.join(stored(dropped.select("doc_id").distinct(), "dropped"), "doc_id", "left_anti").select(docs.columns)
+ROW = "_row"  # a key of each row, for a doc_id may be null or come twice
+
+
+def _numbered(docs: DataFrame) -> DataFrame:
+    """Documents with the key ``ROW``, which holds once they are written."""
+    return docs.withColumn(ROW, F.monotonically_increasing_id())
+
+
+def _one_of_each(docs: DataFrame, verdicts: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Drop the rows that ``verdicts`` does not keep; it takes and returns their keys as doc_id."""
+    docs = docs if ROW in docs.columns else stored(_numbered(docs), "numbered")
+    dropped = verdicts(docs.select(F.col(ROW).alias("doc_id"), "text")).where("NOT kept").select(F.col("doc_id").alias(ROW))
+    return docs.join(stored(dropped, "dropped"), ROW, "left_anti").select(docs.columns)
 
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that the quality model, trained on the labelled ones, rejects."""
     _, model = quality_model.trained_scores(docs, read_table(spark, tables_dir, "labels"))
-    return docs.where(quality_model.quality_of(F.col("text"), model) >= quality_model.ACCEPT)
+    return _numbered(docs.where(quality_model.quality_of(F.col("text"), model) >= quality_model.ACCEPT))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep one document of each text."""
+    """Keep one row of each text."""
     index = digest_index.DigestIndex(spark, scratch_path(spark, "digest-index"))
-    return _without(docs, digest_index.deduplicate(docs, index).where("NOT kept"))
+    return _one_of_each(docs, lambda rows: digest_index.deduplicate(rows, index))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep one document of each group of near-copies."""
-    return _without(docs, near_copies.group_near_copies(docs, NEAR_PERCENT).where("NOT kept"))
+    """Keep one row of each group of near-copies."""
+    return _one_of_each(docs, lambda rows: near_copies.group_near_copies(rows, NEAR_PERCENT))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

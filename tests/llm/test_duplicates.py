@@ -90,6 +90,16 @@ def test_corpus_keeps_one_of_two_documents_that_are_four_fifths_alike(spark):
     assert [near_copies.allowed_difference(p) for p in (100, 85, 80)] == [0, 21, 26]
 
 
+def test_corpus_keeps_one_of_rows_that_share_a_doc_id_or_have_none(spark):
+    long = " ".join(f"word{i}" for i in range(100))
+    rows = [(1, "one text"), (1, "one text"), (1, "another"), (None, "third text"), (None, "third  text"), (None, long), (None, long + " end")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    left = corpus_pipeline.drop_exact_copies(spark, docs, "")
+    assert sorted(r.text for r in left.collect()) == sorted(["one text", "another", "third  text", long, long + " end"])
+    left = corpus_pipeline.drop_near_copies(spark, docs, "")
+    assert sorted(r.text for r in left.collect())[:3] == ["another", "one text", "third text"] and left.count() == 4
+
+
 def test_every_pair_within_the_allowed_difference_shares_a_key():
     keys = near_copies.chunk_keys(12, 4, 5)
     rnd = random.Random(1)
