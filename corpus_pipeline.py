@@ -33,8 +33,12 @@ def _one_of_each(docs: DataFrame, verdicts: Callable[[DataFrame], DataFrame]) ->
 
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents that the quality model, trained on the labelled ones, rejects."""
+    """Drop documents that the quality model, trained on the labelled ones, rejects.
+
+    Without a label to learn from, nothing is known of the quality and all documents stay."""
     _, model = quality_model.trained_scores(docs, read_table(spark, tables_dir, "labels"))
+    if not model.examples:
+        return _numbered(docs)
     return _numbered(docs.where(quality_model.quality_of(F.col("text"), model) >= quality_model.ACCEPT))
 
 

@@ -82,6 +82,7 @@ class AdditiveModel:
     tables: list[np.ndarray] = field(default_factory=list)
     pairs: list[tuple[int, int]] = field(default_factory=list)
     pair_tables: list[np.ndarray] = field(default_factory=list)
+    examples: int = 0  # learnt from
 
     def bins(self, x: np.ndarray) -> list[np.ndarray]:
         return [np.searchsorted(e, x[:, i], "right") for i, e in enumerate(self.edges)]
@@ -145,7 +146,7 @@ def fit(x: np.ndarray, y: np.ndarray, n_bins: int = 32, turns: int = 250, n_pair
         return AdditiveModel(0.0, [np.zeros(0)] * x.shape[1], [np.zeros(1)] * x.shape[1])
     share = np.clip(y.mean(), 0.01, 0.99)
     edges = [np.unique(np.quantile(c, np.linspace(0, 1, n_bins + 1)[1:-1])) for c in x.T]
-    model = AdditiveModel(float(np.log(share / (1 - share))), edges, [np.zeros(len(e) + 1) for e in edges])
+    model = AdditiveModel(float(np.log(share / (1 - share))), edges, [np.zeros(len(e) + 1) for e in edges], examples=len(y))
     bins = model.bins(x)
     total = np.full(len(y), model.base)
 

@@ -6,6 +6,7 @@ import random
 import numpy as np
 import tiktoken
 
+import corpus_pipeline
 from logwarden.llm import (
     balanced_mix,
     byte_pairs,
@@ -74,6 +75,12 @@ def test_quality_model_separates_symbols_from_sentences(spark):
     assert all(len(r.f) == len(quality_model.FEATURES) and np.isfinite(r.f).all() for r in rows)
 
 
+def test_corpus_keeps_all_documents_when_no_label_can_be_learnt_from(spark, tmp_path):
+    for name, labels in (("empty", []), ("unusable", [(1, None), (2, 7), (900, 1)])):
+        spark.createDataFrame(labels, "doc_id bigint, quality int").write.parquet(f"{tmp_path}/{name}/labels.parquet")
+        assert corpus_pipeline.keep_good_text(spark, odd_docs(spark), f"{tmp_path}/{name}").count() == len(ODD)
+
+
 def test_fingerprints_of_edited_texts(spark):
     docs = [(5, "the red fox sat\nand ate of bread"), (9, "a house is big"), (2, None), (7, "the red fox sat\nand ate of bread")]
     rows = {r.doc_id: r for r in spot_signatures.fingerprint_edits(spark.createDataFrame(docs, "doc_id bigint, text string")).collect()}
