@@ -28,7 +28,7 @@ from .plans.detection import DETECTOR_COLUMNS
 from .plans.settings import RunSettings, configured_run
 from .session import materialize, work_dir
 from .functions.text import is_content_raw
-from .sources import catalog, grammars, lines as ln, store as sto
+from .sources import catalog, files, grammars, lines as ln, store as sto
 from .sources.tables import LogTables
 
 DEFAULT_YEAR = 2026
@@ -133,6 +133,17 @@ def ingest_sources(spark: SparkSession, tables_dir: str, out_dir: str | None = N
     return spark.read.parquet(path)
 
 
+def ingest_log_files(spark: SparkSession, settings_dir: str, root: str = "", out_dir: str | None = None,
+                     year: int = DEFAULT_YEAR) -> DataFrame:
+    """Events of the text log files under every configured path, written as the event table and read back.
+
+    ``settings_dir`` holds log_sources; the lines come from the files alone.
+    """
+    path = _out(spark, settings_dir, out_dir, "file_events")
+    files.ingest_log_files(_tables(spark, settings_dir).log_sources, root, year).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def validate_log_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     return catalog.source_status(_tables(spark, tables_dir).log_sources)
 

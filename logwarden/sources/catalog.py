@@ -64,6 +64,12 @@ class SourcePlan:
         return sorted((s, p) for p, names in self.loaded.items() for s in names)
 
 
+def log_problem(source: str, status: str) -> None:
+    """Report a source that its settings keep from being loaded."""
+    if status == "error":
+        log.error("log source %s has an unknown log type; it is not loaded", source)
+
+
 def plan_sources(log_sources: DataFrame) -> SourcePlan:
     """Read the settings table on the driver and report sources of unknown type."""
     plan = SourcePlan(loaded={p: [] for p in KNOWN_PARSERS})
@@ -72,7 +78,7 @@ def plan_sources(log_sources: DataFrame) -> SourcePlan:
             plan.loaded[r.parser].append(r.source_name)
         elif r.status == "error":
             plan.errors.append(r.source_name)
-            log.error("log source %s has an unknown log type; it is not loaded", r.source_name)
+            log_problem(r.source_name, r.status)
         elif r.status == "skipped":
             plan.skipped.append(r.source_name)
         else:
