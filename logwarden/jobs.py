@@ -18,11 +18,13 @@ from .operators import alerts as al
 from .operators import features as fe
 from .operators import forest as fo
 from .operators import reports as rp
+from .operators import sessions as ss
 from .operators import rules, statistical as st, timeseries as ts
 from .operators.heavy_hitters import approx_heavy_hitter_ips as _heavy_hitters
 from .plans import detection as dp
 from .plans import maintenance as mt
 from .plans import investigate as iv
+from .plans import nightly as ng
 from .plans import run as rn
 from .plans.detection import DETECTOR_COLUMNS
 from .plans.settings import RunSettings, configured_run
@@ -282,6 +284,15 @@ def rule_findings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rules.rule_findings(detector_events(spark, tables_dir))
 
 
+def nightly_detection_runs(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                           hour: int = 6, stop_after: int | None = None) -> DataFrame:
+    """Findings stored by one run every morning; called again, it does only the runs that are due since."""
+    store = _out(spark, tables_dir, out_dir, "nightly")
+    t = _tables(spark, tables_dir)
+    ng.run_nightly(t.line_tables(), t.log_sources, store, hour, DEFAULT_YEAR, stop_after)
+    return ng.stored_findings(spark, store, hour)
+
+
 def http_error_spike(spark: SparkSession, tables_dir: str, threshold: int = 50, w: int = 5) -> DataFrame:
     return rules.http_error_spike(_events_of(spark, tables_dir, "apache_access"), threshold, w)
 
@@ -431,6 +442,14 @@ def activity_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
     return iv.activity_timeline(ev, dp.statistical_detection(ev), rules.rule_findings(ev))
 
 
+def attack_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ss.attack_sessions(_account_events(spark, tables_dir))
+
+
+def logins_after_attacks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ss.logins_after_attacks(_account_events(spark, tables_dir))
+
+
 def login_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return iv.login_audit(_account_events(spark, tables_dir))
 

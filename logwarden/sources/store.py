@@ -19,13 +19,22 @@ STORE_SCHEMA = T.StructType([*EVENT_SCHEMA, T.StructField("event_date", T.DateTy
 PART_SCHEMA = T.StructType([*STORE_SCHEMA, T.StructField("part", T.IntegerType())])
 
 
+def _file_system(spark: SparkSession, path: str):
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), p
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    fs, p = _file_system(spark, path)
     return bool(fs.exists(p))
 
 
+def glob_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """The files and folders that a path pattern matches, in order."""
+    fs, p = _file_system(spark, pattern)
+    return sorted(str(f.getPath()) for f in fs.globStatus(p) or [])
+
+
 def empty_table(spark: SparkSession, schema: T.StructType) -> DataFrame:
     return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema])
 
