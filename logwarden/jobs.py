@@ -21,6 +21,7 @@ from .operators import reports as rp
 from .operators import sessions as ss
 from .operators import rules, statistical as st, timeseries as ts
 from .operators.heavy_hitters import approx_heavy_hitter_ips as _heavy_hitters
+from .plans import custom as cu
 from .plans import detection as dp
 from .plans import maintenance as mt
 from .plans import investigate as iv
@@ -424,6 +425,12 @@ def configured_detection_run(
     return configured_run(detector_events(spark, tables_dir), settings, _out(spark, tables_dir, out_dir, "configured_run"))
 
 
+def custom_detection_run(spark: SparkSession, tables_dir: str, formats=(cu.ISO_SSH,), rules=(cu.password_spray,)) -> DataFrame:
+    """Rule detection with further log formats and rules, by default ISO-stamped SSH lines and password spraying."""
+    t = _tables(spark, tables_dir)
+    return cu.custom_detection(t.line_tables(), t.log_sources, formats, rules, DEFAULT_YEAR)
+
+
 # ---------------------------------------------------------------- investigation
 
 def _account_events(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ Parquet pushes down to the scan, so lines of disabled or unknown sources are nev
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
 
@@ -30,7 +31,20 @@ TABLE_OF_PARSER = {parser: table for table, parser in LINE_TABLES.items()}
 MAX_LISTED_SOURCES = 1000
 
 
-def source_status(log_sources: DataFrame) -> DataFrame:
+@dataclass(frozen=True)
+class LogFormat:
+    """A format that the user adds: how lines of sources with ``log_type`` (in lower case) are read.
+
+    ``parse`` takes content lines (source, file_path, line_no, the raw line and its cleaned text ``clean``) and returns
+    events: these three columns and any of the other event columns; what it leaves out is null. Lines of a built-in
+    type are also read by their own grammar.
+    """
+
+    log_type: str
+    parse: Callable[[DataFrame], DataFrame]
+
+
+def source_status(log_sources: DataFrame, formats: Sequence[LogFormat] = ()) -> DataFrame:
     """Per source: 'disabled', 'skipped' (no path or type), 'error' (unknown type) or 'loaded'.
 
     Checks apply in that order; type matching ignores letter case only.
@@ -40,7 +54,7 @@ def source_status(log_sources: DataFrame) -> DataFrame:
     status = (
         F.when(~F.col("enabled"), "disabled")
         .when(F.col("path").isNull() | F.col("log_type").isNull(), "skipped")
-        .when(~t.isin(*KNOWN_PARSERS), "error")
+        .when(~t.isin(*KNOWN_PARSERS, *[f.log_type for f in formats]), "error")
         .otherwise("loaded")
     )
     return log_sources.select(
@@ -70,10 +84,10 @@ def log_problem(source: str, status: str) -> None:
         log.error("log source %s has an unknown log type; it is not loaded", source)
 
 
-def plan_sources(log_sources: DataFrame) -> SourcePlan:
+def plan_sources(log_sources: DataFrame, formats: Sequence[LogFormat] = ()) -> SourcePlan:
     """Read the settings table on the driver and report sources of unknown type."""
-    plan = SourcePlan(loaded={p: [] for p in KNOWN_PARSERS})
-    for r in source_status(log_sources).toLocalIterator():
+    plan = SourcePlan(loaded={p: [] for p in [*KNOWN_PARSERS, *[f.log_type for f in formats]]})
+    for r in source_status(log_sources, formats).toLocalIterator():
         if r.status == "loaded":
             plan.loaded[r.parser].append(r.source_name)
         elif r.status == "error":
@@ -87,11 +101,12 @@ def plan_sources(log_sources: DataFrame) -> SourcePlan:
 
 
 def source_lines(line_tables: dict[str, DataFrame], plan: SourcePlan, parser: str) -> DataFrame | None:
-    """Rows of the parser's line table that belong to its loaded sources."""
+    """Rows of the parser's line table, or of all for a user's own type, that belong to its loaded sources."""
     names = plan.loaded.get(parser) or []
     if not names:
         return None
-    lines = line_tables[TABLE_OF_PARSER[parser]]
+    own = TABLE_OF_PARSER.get(parser)
+    lines = line_tables[own] if own else reduce(DataFrame.unionByName, line_tables.values())
     if len(names) > MAX_LISTED_SOURCES:
         loaded = lines.sparkSession.createDataFrame([(n,) for n in names], "source string")
         return lines.join(loaded, "source", "left_semi").select(lines.columns)
@@ -113,6 +128,7 @@ def parse_sources(
     year: int = 2026,
     plan: SourcePlan | None = None,
     carry=(),
+    formats: Sequence[LogFormat] = (),
 ) -> DataFrame:
     """Typed events of every loaded source, one per matching line row.
 
@@ -120,12 +136,17 @@ def parse_sources(
     collapse them with a ``distinct`` over just the columns they use (a
     narrow, hash-aggregated shuffle that Spark also combines map-side).
     """
-    plan = plan or plan_sources(log_sources)
+    plan = plan or plan_sources(log_sources, formats)
     parts = []
     for parser in KNOWN_PARSERS:
         lines = source_lines(line_tables, plan, parser)
         if lines is not None:
             parts.append(parse_lines(lines, parser, year, carry))
+    for f in formats:
+        lines = source_lines(line_tables, plan, f.log_type)
+        if lines is not None:
+            content = with_clean_line(lines.where(is_content_raw(F.col("line"))))
+            parts.append(grammars.as_events(f.parse(content), carry))
     if not parts:
         return _empty_events(line_tables)
     return reduce(DataFrame.unionByName, parts)

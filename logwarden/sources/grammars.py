@@ -31,11 +31,12 @@ ACCESS_GROUPS = 7
 
 # Groups: month, day, time, host, Failed, user, Accepted, method, user,
 # address, port.
-SSH_PATTERN = (
-    r"(?U)^(\w+)\s+([0-9]+)\s+([0-9:]+)\s+(\S+)\s+sshd\[[0-9]+\]:\s+"
+SSH_MESSAGE = (
+    r"\s+(\S+)\s+sshd\[[0-9]+\]:\s+"
     r"(?:(Failed) password for (?:invalid user )?(\S+)|(Accepted) (\S+) for (\S+))"
     r" from ([0-9.]+) port ([0-9]+)"
 )
+SSH_PATTERN = r"(?U)^(\w+)\s+([0-9]+)\s+([0-9:]+)" + SSH_MESSAGE
 SSH_GROUPS = 11
 
 # Groups: date, time, event id, quoted description, bare description,
@@ -67,6 +68,11 @@ def _events(df: DataFrame, fields: dict[str, Column], carry=()) -> DataFrame:
     return df.select(*cols, *carry)
 
 
+def as_events(df: DataFrame, carry=()) -> DataFrame:
+    """A table with some of the event columns as events; the other columns are null."""
+    return _events(df, {name: F.col(name) for name, _ in EVENT_FIELDS if name in df.columns}, carry)
+
+
 def _matched(lines: DataFrame, line_col: str, pattern: str, groups: int, carry=()) -> DataFrame:
     """Matching lines with their capture groups in ``_g`` and the text in ``_line``.
 
