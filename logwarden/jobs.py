@@ -9,12 +9,14 @@ from __future__ import annotations
 
 import hashlib
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .operators import alert_store as ast
 from .operators import alerts as al
+from .operators import baselines as bl
 from .operators import features as fe
 from .operators import forest as fo
 from .operators import reports as rp
@@ -22,6 +24,7 @@ from .operators import sessions as ss
 from .operators import rules, statistical as st, timeseries as ts
 from .operators.heavy_hitters import approx_heavy_hitter_ips as _heavy_hitters
 from .plans import custom as cu
+from .plans.archive import ReportArchive
 from .plans import detection as dp
 from .plans import maintenance as mt
 from .plans import investigate as iv
@@ -224,6 +227,13 @@ def statistical_detection(spark: SparkSession, tables_dir: str, method: str = "z
     return dp.statistical_detection(events(spark, tables_dir), method, threshold, w)
 
 
+def baseline_history(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store a summary of the bucket counts of every source and day, then tell baselines from the summaries."""
+    store = _out(spark, tables_dir, out_dir, "baselines")
+    bl.store_daily_summaries(_counts(spark, tables_dir), store)
+    return bl.read_baselines(spark, store)
+
+
 def zscore_threshold_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
     return st.zscore_threshold_sweep(_stored_counts(spark, tables_dir))
 
@@ -401,6 +411,15 @@ def write_reports(spark: SparkSession, tables_dir: str, out_dir: str | None = No
                             min_severity, formats)
 
 
+def archive_reports(spark: SparkSession, tables_dir: str, as_of: str = "2027-01-01 00:00:00",
+                    out_dir: str | None = None) -> DataFrame:
+    """Archive a report of every earlier run's alerts, then delete those older than a year."""
+    archive = ReportArchive(spark, _out(spark, tables_dir, out_dir, "report_archive"))
+    archive.write(_tables(spark, tables_dir).alert_history)
+    archive.expire(as_of)
+    return archive.contents()
+
+
 # ---------------------------------------------------------------- whole runs
 
 def run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -449,6 +468,16 @@ def activity_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
     return iv.activity_timeline(ev, dp.statistical_detection(ev), rules.rule_findings(ev))
 
 
+def endpoint_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return iv.endpoint_report(_events_of(spark, tables_dir, "apache_access"))
+
+
+def alert_evidence(spark: SparkSession, tables_dir: str, min_severity: str = "WARNING") -> DataFrame:
+    ev = detector_events(spark, tables_dir)
+    lines = [df.select("file_path", "line_no", "line") for df in _tables(spark, tables_dir).line_tables().values()]
+    return iv.alert_evidence(al.filter_by_severity(dp.run_alerts(ev), min_severity), ev, reduce(DataFrame.unionByName, lines))
+
+
 def attack_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ss.attack_sessions(_account_events(spark, tables_dir))
 

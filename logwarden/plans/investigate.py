@@ -5,6 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions.timefmt import bucket_start
+from ..operators.timeseries import distinct_lines
+from ..session import materialize
+
 SUCCESS = ("accepted_login", "successful_login")
 
 
@@ -43,7 +47,7 @@ def attacker_report(events: DataFrame, findings: DataFrame, alert_history: DataF
 
 
 def _hour(time: str = "timestamp"):
-    return F.date_trunc("hour", F.col(time)).cast("timestamp_ntz").alias("hour")
+    return bucket_start(F.col(time), 60).alias("hour")
 
 
 def activity_timeline(events: DataFrame, scored: DataFrame, findings: DataFrame) -> DataFrame:
@@ -90,3 +94,46 @@ def login_audit(events: DataFrame) -> DataFrame:
             F.count_if("_new").alias("new_addresses"),
         )
     )
+
+
+def endpoint_report(events: DataFrame) -> DataFrame:
+    """Per web endpoint and day: requests, failures, bytes, clients and the busiest five minutes.
+
+    An endpoint is a path without its query, in which parts made up of digits only are written as ``{id}``.
+    """
+    endpoint = F.regexp_replace(F.substring_index("path", "?", 1), "(?<![^/])[0-9]+(?![^/])", "{id}")
+    key = ["source", "day", "endpoint"]
+    requests = distinct_lines(
+        events.where("log_type = 'apache_access' AND timestamp IS NOT NULL"), "source", F.to_date("timestamp").alias("day"),
+        endpoint.alias("endpoint"), bucket_start(F.col("timestamp"), 5).alias("bucket"), "source_ip", "status", "bytes_sent",
+    )
+    # One row per client and bucket first: what is shuffled on grows no more with a busy endpoint's requests.
+    clients = materialize(requests.groupBy(*key, "bucket", "source_ip").agg(
+        F.count(F.lit(1)).alias("requests"), F.count_if(F.col("status").between(400, 599)).alias("errors"),
+        F.sum(F.coalesce("bytes_sent", F.lit(0))).alias("bytes"),
+    ))
+    buckets = clients.groupBy(*key, "bucket").agg(*[F.sum(c).alias(c) for c in ("requests", "errors", "bytes")])
+    total = buckets.groupBy(*key).agg(*[F.sum(c).alias(c) for c in ("requests", "errors", "bytes")], F.max("requests").alias("peak"))
+    return total.join(clients.groupBy(*key).agg(F.count_distinct("source_ip").alias("clients")), key).select(
+        *key, "requests", "errors", (F.col("errors") / F.col("requests")).alias("error_share"), "bytes", "clients", "peak",
+    )
+
+
+# The bucket, in minutes, and the events that count towards an alert of each rule.
+EVIDENCE = {"brute_force_login": (5, "action = 'failed_login'"), "port_scan": (60, "true")}
+
+
+def alert_evidence(alerts: DataFrame, events: DataFrame, lines: DataFrame) -> DataFrame:
+    """The raw lines that counted towards each alert, as they were delivered; a line delivered twice comes once.
+
+    The lines are looked up by file and number, so only the few that matter are joined with their text.
+    """
+    found = []
+    for alert_type, (minutes, counted) in EVIDENCE.items():
+        own = alerts.where(F.col("alert_type") == alert_type).select("alert_id", "alert_type", "source", "source_ip", "timestamp")
+        counted_events = events.where(counted).select(
+            "source", "source_ip", "file_path", "line_no", F.col("timestamp").alias("event_time"), bucket_start(F.col("timestamp"), minutes).alias("timestamp"))
+        found.append(own.join(counted_events, ["source", "source_ip", "timestamp"]))
+    keys = materialize(found[0].unionByName(found[1]).drop("timestamp"))
+    return keys.join(lines.select("file_path", "line_no", "line"), ["file_path", "line_no"]).distinct().select(
+        "alert_id", "alert_type", "source", "source_ip", "file_path", "line_no", "event_time", "line")

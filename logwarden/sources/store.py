@@ -29,6 +29,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller made, with all files in it."""
+    fs, p = _file_system(spark, path)
+    fs.delete(p, True)
+
+
 def glob_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The files and folders that a path pattern matches, in order."""
     fs, p = _file_system(spark, pattern)

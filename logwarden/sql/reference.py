@@ -50,7 +50,49 @@ EVENT_COLS = (
     "status, bytes_sent, hostname, port, auth_type, event_id, description, account"
 )
 
+# Failed logins with the number of their address's session, which ends when 30 minutes pass without one.
+SESSIONS = """
+        WITH failures AS (
+          SELECT DISTINCT source, file_path, line_no, timestamp, source_ip, coalesce(account, "user") AS account
+          FROM events WHERE action = 'failed_login' AND timestamp IS NOT NULL AND source_ip IS NOT NULL),
+        gaps AS (
+          SELECT *, CASE WHEN timestamp - lag(timestamp) OVER (PARTITION BY source_ip ORDER BY timestamp) < INTERVAL 30 MINUTE
+                         THEN 0 ELSE 1 END AS opens,
+                 count(*) OVER (PARTITION BY source_ip ORDER BY timestamp
+                                RANGE BETWEEN CURRENT ROW AND INTERVAL 299999999 MICROSECOND FOLLOWING) AS within
+          FROM failures),
+        numbered AS (SELECT *, sum(opens) OVER (PARTITION BY source_ip ORDER BY timestamp) AS session FROM gaps),
+        attacks AS (SELECT *, max(within) OVER (PARTITION BY source_ip, session) AS peak FROM numbered)"""
+
 STATEMENTS = {
+    "attack_sessions": (EVENTS, SESSIONS + """
+        SELECT source_ip, min(timestamp) AS session_start, max(timestamp) AS session_end,
+               CASE WHEN peak > 20 THEN 'CRITICAL' ELSE 'HIGH' END AS severity, count(*) AS failures, peak,
+               count(DISTINCT account) AS accounts, count(DISTINCT source) AS sources
+        FROM attacks WHERE peak > 10 GROUP BY source_ip, session, peak"""),
+    "logins_after_attacks": (EVENTS, SESSIONS + """,
+        tried AS (SELECT source, account, timestamp, min(source_ip) AS attacker FROM attacks WHERE peak > 10 GROUP BY ALL),
+        logins AS (
+          SELECT DISTINCT source, file_path, line_no, timestamp, coalesce(account, "user") AS account, source_ip
+          FROM events WHERE action IN ('accepted_login', 'successful_login') AND timestamp IS NOT NULL)
+        SELECT l.*, t.timestamp AS attacked_at, t.attacker AS attacker_ip,
+               datediff('second', t.timestamp, l.timestamp) AS seconds_since,
+               l.timestamp = min(l.timestamp) OVER (PARTITION BY l.source, l.account, l.source_ip) AS new_address
+        FROM logins l ASOF LEFT JOIN tried t
+             ON l.source = t.source AND l.account = t.account AND l.timestamp >= t.timestamp"""),
+    "endpoint_report": (EVENTS, r"""
+        WITH requests AS (
+          SELECT DISTINCT source, file_path, line_no, CAST(timestamp AS DATE) AS day, status, bytes_sent, source_ip,
+                 array_to_string(list_transform(string_split(split_part(path, '?', 1), '/'),
+                                 lambda x: CASE WHEN regexp_full_match(x, '[0-9]+') THEN '{id}' ELSE x END), '/') AS endpoint,
+                 floor(epoch_us(timestamp) / 300000000) AS bucket
+          FROM events WHERE log_type = 'apache_access' AND timestamp IS NOT NULL),
+        busiest AS (SELECT source, day, endpoint, max(n) AS peak
+                    FROM (SELECT source, day, endpoint, bucket, count(*) AS n FROM requests GROUP BY ALL) GROUP BY ALL)
+        SELECT source, day, endpoint, count(*) AS requests, count(*) FILTER (WHERE status BETWEEN 400 AND 599) AS errors,
+               count(*) FILTER (WHERE status BETWEEN 400 AND 599) / count(*) AS error_share,
+               CAST(sum(coalesce(bytes_sent, 0)) AS BIGINT) AS bytes, count(DISTINCT source_ip) AS clients, any_value(peak) AS peak
+        FROM requests JOIN busiest USING (source, day, endpoint) GROUP BY source, day, endpoint"""),
     "validate_log_sources": """
         SELECT source_name,
                CASE WHEN NOT enabled THEN 'disabled'

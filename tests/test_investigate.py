@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from logwarden import jobs
 from logwarden.operators import rules
 from logwarden.plans import detection as dp
 from logwarden.plans import investigate as iv
@@ -56,3 +57,22 @@ def test_switching_a_detector_off_removes_only_its_rows(attack, out_dir):
     assert quiet.where(F.col("detector") == "rules").count() == 0
     with pytest.raises(ValueError):
         configured_run(attack, RunSettings(statistical_method="guess"), f"{out_dir}/never")
+
+
+def test_endpoint_report(spark):
+    def request(number, seconds, path, status, ip, size):
+        return {"source": "web", "file_path": "/f", "line_no": number, "timestamp": at(seconds), "log_type": "apache_access",
+                "path": path, "status": status, "source_ip": ip, "bytes_sent": size}
+
+    rows = [request(1, 0, "/api/v1/items/42?x=1", 200, "a", 5), request(2, 299, "/api/v1/items/7", 500, "a", None),
+            request(3, 300, "/api/v1/items/1", 404, "b", 1), request(4, 1, "/7/a7//9/", 200, "a", 0), request(4, 1, "/7/a7//9/", 200, "a", 0)]
+    got = {r.endpoint: tuple(r)[3:] for r in iv.endpoint_report(events(spark, rows)).collect()}
+    assert got == {"/api/v1/items/{id}": (3, 2, 2 / 3, 6, 2, 2), "/{id}/a7//{id}/": (1, 0, 0.0, 0, 1, 1)}
+
+
+def test_an_alert_has_a_line_for_each_event_it_counts(spark, data_dir, tmp_path):
+    tables = f"{data_dir}/sf0.001"
+    evidence = jobs.alert_evidence(spark, tables).groupBy("alert_id").count().collect()
+    alerts = jobs.full_detection_run(spark, tables, str(tmp_path)).collect()
+    counted = {a.alert_id: int(a.details.get("total_connections") or a.details["event_count"]) for a in alerts}
+    assert {r.alert_id: r["count"] for r in evidence} == counted and counted
