@@ -51,7 +51,7 @@ def test_runs_store_what_each_run_finds_first(spark, out_dir):
 
     assert run_nightly(tables, settings, out_dir, stop_after=1) == 1
     assert stored() == {k: v for k, v in expected.items() if v[0] == START + dt.timedelta(hours=6)}
-    assert run_nightly(tables, settings, out_dir) > 1
+    assert run_nightly(tables, settings, out_dir, at_once=2) > 2
     assert stored() == expected
     assert run_nightly(tables, settings, out_dir) == 0
     assert stored() == expected
