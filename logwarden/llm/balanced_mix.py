@@ -135,6 +135,8 @@ def sample(units: DataFrame) -> DataFrame:
         last = (blocks.agg(F.max("blocks")).first()[0] or 1) == 1
 
         dealt = left.join(blocks, "stratum").withColumn("_block", F.pmod(F.xxhash64("doc_id"), "blocks"))
+        # Without this, the join before would leave all blocks of a source in one task.
+        dealt = dealt.repartition("stratum", "_block")
         done = dealt.groupBy("stratum", "_block").applyInPandas(_settler(left.columns, last), left.schema)
         done = stored(done, "settled-chances")
         if last:

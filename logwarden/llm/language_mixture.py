@@ -105,11 +105,14 @@ def _choose(chance: np.ndarray, first: np.ndarray, n: np.ndarray) -> np.ndarray:
 def train(docs: DataFrame, limit: int = TRAINING_DOCS) -> LanguageModel:
     """Learn trigram chances from texts with a ``lang``; about ``limit`` of them, all if there are fewer.
 
+    Every language has an equal part of the limit, so a rare one is learnt from a large table as from a small one.
     The driver receives one row per language and trigram class that occurs."""
     labelled = docs.where("lang IS NOT NULL AND text IS NOT NULL")
-    share = limit / max(labelled.count(), 1)
-    if share < 1:
-        labelled = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
+    sizes = labelled.groupBy(F.col("lang").cast("string").alias("lang")).count().collect()
+    draw = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) / 1_000_000
+    for r in sizes:
+        if r["count"] * len(sizes) > limit:
+            labelled = labelled.where((F.col("lang").cast("string") != r.lang) | (draw < limit / len(sizes) / r["count"]))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tables: dict[str, np.ndarray] = {}

@@ -131,10 +131,24 @@ def _in_blocks(df: DataFrame, blocks: str, by: str, *keys: str) -> DataFrame:
     )
 
 
+def _unlike(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The number of symbols in which each signature of ``a`` differs from each of ``b``."""
+    out = np.zeros((len(a), len(b)), np.uint8)
+    for k in range(SYMBOLS):
+        out += a[:, k, None] != b[None, :, k]
+    return out
+
+
+def _symbols(signatures: pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(signatures.to_pylist()), np.uint16).reshape(-1, SYMBOLS)
+
+
 def _candidate_links(classes: DataFrame, most: int) -> DataFrame:
     """Links that connect all signatures with at most ``most`` differing symbols.
 
-    Of the pairs within a group only a spanning forest leaves the task."""
+    The signatures that share a key are first compared with one of them, the centre. Those near it are
+    connected through it, whatever their number. Only the others are compared with all that share the key,
+    so the work and the links grow with the size of a group of near-copies, not with its square."""
     keys = chunk_keys(SYMBOLS, CHUNKS, most)
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -142,21 +156,45 @@ def _candidate_links(classes: DataFrame, most: int) -> DataFrame:
             ids, signatures = batch.column(0), batch.column(1)
             if not len(ids):
                 continue
-            matrix = np.frombuffer(b"".join(signatures.to_pylist()), np.uint16).reshape(-1, SYMBOLS).astype(np.uint64)
+            matrix = _symbols(signatures).astype(np.uint64)
             for k, places in enumerate(keys):
                 key = np.full(len(matrix), k, np.uint64)
                 for p in places:
                     key = mix((key << np.uint64(16)) ^ (key >> np.uint64(48)) ^ matrix[:, p])
                 yield pa.record_batch([key.view(np.int64), ids], ["key", "id"])
 
-    keyed = classes.select("id", "signature").mapInArrow(emit, "key bigint, id bigint")
-    shared = keyed.groupBy("key").agg(F.ceil(F.count(F.lit(1)) / BLOCK_ROWS).alias("blocks"), F.min("id").alias("first"), F.max("id").alias("last"))
-    shared = stored(shared.where("first < last").drop("first", "last"), "shared-keys")
-    members = keyed.join(shared.hint("merge"), "key").join(classes.select("id", "signature").hint("merge"), "id")
+    signed = classes.select("id", "signature")
+    keyed = signed.mapInArrow(emit, "key bigint, id bigint")
+    shared = keyed.groupBy("key").agg(F.min("id").alias("centre"), F.max("id").alias("last"), F.count(F.lit(1)).alias("size"))
+    shared = stored(shared.where("centre < last").drop("last"), "shared-keys")
+    members = stored(keyed.join(shared.hint("merge"), "key").where("id <> centre"), "key-members")
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                unlike = (_symbols(batch.column(2)) != _symbols(batch.column(3))).sum(1)
+                yield pa.record_batch([batch.column(0), batch.column(1), pa.array(unlike <= most)], ["id", "centre", "near"])
+
+    centres = signed.select(F.col("id").alias("centre"), F.col("signature").alias("other"))
+    pairs = members.select("id", "centre").distinct().join(signed.hint("merge"), "id").join(centres, "centre")
+    pairs = stored(pairs.select("id", "centre", "signature", "other").mapInArrow(measure, "id bigint, centre bigint, near boolean"), "centre-pairs")
+
+    # Of two signatures one is the centre, so only larger groups can have others left.
+    members = members.where("size > 2").join(pairs.hint("merge"), ["id", "centre"])
+    far = members.where("NOT near")
+    counted = stored(far.groupBy("key", "size").agg(F.ceil(F.count(F.lit(1)) / BLOCK_ROWS).cast("int").alias("far_blocks")), "far-keys")
+    counted = counted.withColumn("blocks", F.ceil(F.col("size") / BLOCK_ROWS).cast("int")).drop("size").hint("merge")
+
+    def dealt(rows: DataFrame, blocks: str, own: str, other: str) -> DataFrame:
+        """Each row in its own block of one kind, with every block of the other kind."""
+        return rows.join(counted, "key").select(
+            "key", "id", "near", F.pmod(F.xxhash64("id"), F.col(blocks)).cast("int").alias(own),
+            F.explode(F.sequence(F.lit(0), F.col(other + "s") - 1)).alias(other))
+
+    everyone = dealt(members, "blocks", "block", "far_block").unionByName(dealt(far, "far_blocks", "far_block", "block"))
     groups = (
-        _in_blocks(members, "blocks", "id")
-        .groupBy("key", "low", "high")
-        .agg(F.collect_list(F.struct("id", "signature")).alias("members"))
+        everyone.distinct().join(signed.hint("merge"), "id").repartition("key", "far_block", "block")
+        .groupBy("key", "far_block", "block").agg(F.sort_array(F.collect_list(F.struct((~F.col("near")).alias("far"), "id", "signature"))).alias("members"))
         .select("members")
     )
 
@@ -166,25 +204,23 @@ def _candidate_links(classes: DataFrame, most: int) -> DataFrame:
                 continue
             lists = batch.column(0)
             flat = lists.flatten()
-            ids = flat.field(0).to_numpy()
-            matrix = np.frombuffer(b"".join(flat.field(1).to_pylist()), np.uint16).reshape(-1, SYMBOLS)
-            to = np.cumsum(lists.value_lengths().to_numpy())
-            size = np.diff(to, prepend=0)
-            two = to[size == 2] - 2
-            two = two[(matrix[two] != matrix[two + 1]).sum(1) <= most]
-            a, b = [ids[two]], [ids[two + 1]]
-            for end, n in zip(to[size > 2], size[size > 2], strict=True):
-                own, part = ids[end - n : end], matrix[end - n : end]
-                unlike = np.zeros((n, n), np.uint8)
-                for k in range(SYMBOLS):
-                    unlike += part[:, k, None] != part[None, :, k]
-                root = _forest(unlike <= most)
-                a.append(own)
-                b.append(own[root])
+            far, ids, matrix = flat.field(0).to_numpy(zero_copy_only=False), flat.field(1).to_numpy(), _symbols(flat.field(2))
+            a, b = [], []
+            end = 0
+            for n in lists.value_lengths().to_pylist():
+                rows, end = slice(end, end + n), end + n
+                # Those near the centre come first and are connected already.
+                n_near = n - int(far[rows].sum())
+                linked = np.ones((n, n), bool)
+                linked[n_near:] = _unlike(matrix[rows][n_near:], matrix[rows]) <= most
+                linked[:n_near, n_near:] = linked[n_near:, :n_near].T
+                a.append(ids[rows][n_near:])
+                b.append(ids[rows][_forest(linked)[n_near:]])
             a, b = np.concatenate(a), np.concatenate(b)
             yield pa.record_batch([a[a != b], b[a != b]], ["a", "b"])
 
-    return groups.mapInArrow(compare, "a bigint, b bigint")
+    near = pairs.where("near").select(F.col("id").alias("a"), F.col("centre").alias("b"))
+    return near.union(groups.mapInArrow(compare, "a bigint, b bigint"))
 
 
 def _confirm(docs: DataFrame, near: DataFrame, least_percent: int) -> DataFrame:
@@ -222,7 +258,9 @@ def _confirm(docs: DataFrame, near: DataFrame, least_percent: int) -> DataFrame:
         linked = ids != ids[root]
         return pa.table({"a": ids[linked], "b": ids[root][linked]})
 
-    return dealt.select("root", "low", "high", "id", "text").groupBy("root", "low", "high").applyInArrow(compare, "a bigint, b bigint")
+    # Without this, the join before would leave all blocks of a group in one task.
+    dealt = dealt.select("root", "low", "high", "id", "text").repartition("root", "low", "high")
+    return dealt.groupBy("root", "low", "high").applyInArrow(compare, "a bigint, b bigint")
 
 
 def group_near_copies(docs: DataFrame, least_percent: int = LEAST_PERCENT) -> DataFrame:

@@ -6,10 +6,12 @@ import re
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from logwarden.llm import digest_index, near_copies, repeated_passages
-from logwarden.llm.tables import scratch_path
+from logwarden.llm.components import component_roots
+from logwarden.llm.tables import scratch_path, stored
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 A_TO_Z = {i: i + 32 for i in range(65, 91)}
@@ -106,3 +108,43 @@ def test_every_pair_within_the_allowed_difference_shares_a_key():
     for _ in range(2000):
         wrong = set(rnd.sample(range(12), 5))
         assert any(not wrong & set(key) for key in keys)
+
+
+def test_links_grow_with_the_size_of_a_group(spark):
+    rnd = random.Random(9)
+    texts = [[f"{name}{i}" for i in range(300)] for name in "ab"]
+
+    def links(n):
+        rows = []
+        for i in range(n):
+            words = list(texts[i % 2])
+            words[rnd.randrange(300)] = f"new{i}"
+            rows.append((i, " ".join(words)))
+        docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+        signed = near_copies._sign(docs).select(F.col("doc_id").alias("id"), "signature")
+        pairs = stored(near_copies._candidate_links(signed, 21), "links")
+        roots = {r.node: r.root for r in component_roots(pairs).collect()}
+        assert roots == {i: i % 2 for i in range(2, n)}
+        return pairs.count()
+
+    few, many = links(400), links(1600)
+    assert many < 6 * few
+
+
+def test_signatures_far_from_the_centre_are_linked(spark):
+    """A chain: each signature is near the next one only, and all share most keys' symbols with the first."""
+    import numpy as np
+
+    base = np.arange(64, dtype=np.uint16)
+    rows = []
+    for i in range(700):
+        signature = base.copy()
+        changed = np.arange(i, i + 20) % 40 + 24
+        signature[changed] = 1000 + changed + 100 * (np.arange(i, i + 20) // 40)
+        rows.append((i, signature.tobytes()))
+    signed = spark.createDataFrame(rows, "id bigint, signature binary")
+    matrix = np.array([np.frombuffer(s, np.uint16) for _, s in rows])
+    root = near_copies._forest((matrix[:, None] != matrix[None]).sum(2) <= 8)
+    got = {r.node: r.root for r in component_roots(near_copies._candidate_links(signed, 8)).collect()}
+    assert {i: int(r) for i, r in enumerate(root) if r != i} == got
+    assert len(got) > 600

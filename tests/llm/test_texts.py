@@ -66,6 +66,15 @@ def test_languages_and_mixtures(spark):
     assert rows[2].languages == ["de", "en"] and 0.5 < rows[2].score < 0.8 and rows[3].score == 0
 
 
+def test_a_rare_language_is_learnt_from_a_bounded_sample(spark):
+    english, german = "the weather is nice", "das wetter ist schön"  # made-up sentences
+    rows = [(i, english, "en") for i in range(3000)] + [(i, german, "de") for i in range(3000, 3005)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
+    model = language_mixture.train(docs, limit=100)
+    assert model.languages == ["de", "en"]
+    assert [r.lang_pred for r in language_mixture.identify(docs.where("doc_id > 2998"), model).orderBy("doc_id").collect()] == ["en"] + ["de"] * 5
+
+
 def test_quality_model_separates_symbols_from_sentences(spark):
     rnd = np.random.default_rng(1)
     x = rnd.random((2000, 3))
