@@ -40,7 +40,9 @@ class DigestIndex:
         Running it again after a failure adds nothing twice."""
         known = self.rows().select("digest").hint("merge")
         fresh = new.select("digest", "keep_id").join(known, "digest", "left_anti")
-        fresh.repartition(self.buckets, "digest").write.insertInto(self.table)
+        # Dealt by bucket, not by digest: each bucket is one file, also when Spark uses another number of tasks.
+        bucket = F.pmod(F.hash("digest"), F.lit(self.buckets))
+        fresh.repartition(self.buckets, bucket).write.insertInto(self.table)
 
 
 def text_digest(text: str):

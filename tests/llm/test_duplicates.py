@@ -44,6 +44,7 @@ def test_exact_copies(spark, docs):
     index = digest_index.DigestIndex(spark, scratch_path(spark, "index"), buckets=4)
     assert {tuple(r) for r in digest_index.deduplicate(docs, index).collect()} == expected
     known = index.rows().count()
+    assert len(index.rows().inputFiles()) <= 4  # one for each bucket
     later = spark.createDataFrame([(900, made_up_docs()[2][1]), (901, "new")], "doc_id bigint, text string")
     assert {(r.doc_id, r.keep_id) for r in digest_index.deduplicate(later, index).collect()} == {(900, 6), (901, 901)}
     assert index.rows().count() == known + 1
