@@ -377,14 +377,14 @@ def brute_force_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- reports
 
 def export_json(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    out = rp.export_json(_reported(spark, tables_dir))
+    out = rp.export_json(materialize(_reported(spark, tables_dir)))
     out.orderBy(rp.alert_seq(F.col("alert_id"))).select("json").write.mode("overwrite") \
         .text(_out(spark, tables_dir, out_dir, "alerts_json"))
     return out
 
 
 def export_csv(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    reported = _reported(spark, tables_dir).persist()
+    reported = materialize(_reported(spark, tables_dir))
     out = rp.export_csv(reported)
     (out.orderBy(rp.alert_seq(F.col("alert_id"))).write.mode("overwrite")
      .option("header", True).option("escape", '"').option("emptyValue", "")
@@ -393,7 +393,7 @@ def export_csv(spark: SparkSession, tables_dir: str, out_dir: str | None = None)
 
 
 def alert_digest(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    reported = _reported(spark, tables_dir).persist()
+    reported = materialize(_reported(spark, tables_dir))
     rp.write_digest(reported, _out(spark, tables_dir, out_dir, "alerts_digest"))
     return rp.alert_digest(reported)
 
