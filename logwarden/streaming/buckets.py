@@ -1,4 +1,4 @@
-"""Time buckets over line streams, each handed on once, when no on-time event can still reach it."""
+"""Time buckets over line streams, handed on when they close and again when an on-time event still lands for them."""
 
 from __future__ import annotations
 
@@ -23,6 +23,7 @@ ARRIVED_SCHEMA = T.StructType(
     + [T.StructField("received_at", T.TimestampNTZType()), T.StructField("closes_at", T.TimestampNTZType())]
 )
 CLOCK_SCHEMA = "batch bigint, clock timestamp_ntz"
+REOPENED_SCHEMA = "batch bigint, timestamp timestamp_ntz"
 
 
 class BucketStream:
@@ -31,10 +32,15 @@ class BucketStream:
     An event is on time when its line arrives at most ``lateness_minutes`` after its bucket's end. A bucket
     closes when the arrival clock has passed that moment by ``disorder_minutes``, which covers files that land
     out of arrival order. All on-time events of a bucket reach ``emit`` together, so any batch operator over
-    buckets can serve. Events of open buckets are kept between runs, about two hours of arrivals.
+    buckets can serve, as long as its ``timestamp`` is the bucket's start. Events of open buckets are kept between
+    runs, about two hours of arrivals.
+
+    A file may land later still. On-time events in it reopen their bucket: it is worked out anew from all that
+    arrived for it, and its new rows replace the earlier ones. So the order in which files land changes no result.
 
     ``folder`` holds, per line table: ``arrived`` (narrow events of each micro-batch), ``open`` (events of
-    buckets still open after it), ``emitted`` (its results) and ``clock``.
+    buckets still open after it), ``emitted`` (its results), ``reopened`` (starts of the buckets that these
+    results replace) and ``clock``.
     """
 
     def __init__(self, spark: SparkSession, folder: str, log_sources: DataFrame, window_minutes: int,
@@ -70,6 +76,30 @@ class BucketStream:
             return F.lit(False)
         return F.col("closes_at") < F.lit(clock - dt.timedelta(minutes=self.disorder_minutes))
 
+    def _reopened(self, table: str, missed: DataFrame, batch: int) -> DataFrame:
+        """All on-time events of the closed buckets that ``missed`` events belong to.
+
+        Only stored events of the time between the first and the last of these buckets are read."""
+        buckets = missed.select("closes_at").distinct()
+        first, last = buckets.agg(F.min("closes_at"), F.max("closes_at")).first()
+        if first is None:
+            return empty_table(self.spark, ARRIVED_SCHEMA)
+        start = F.timestamp_add("MINUTE", F.lit(-self.window_minutes - self.lateness_minutes), F.col("closes_at"))
+        buckets.select(start.alias("timestamp")).write.mode("overwrite").parquet(self._path(table, "reopened", batch))
+        arrived = self.spark.read.schema(ARRIVED_SCHEMA).parquet(self._path(table, "arrived"))
+        in_time = F.col("closes_at").between(F.lit(first), F.lit(last)) & (F.col("received_at") <= F.col("closes_at"))
+        return arrived.where(in_time).join(buckets, "closes_at", "left_semi").select(ARRIVED_SCHEMA.names).distinct()
+
+    def _emitted(self, table: str, schema: T.StructType) -> DataFrame:
+        """Stored results, without those of buckets that a later micro-batch worked out anew."""
+        batch = T.StructField("batch", T.LongType())
+        rows = self.spark.read.schema(T.StructType([*schema, batch])).parquet(self._path(table, "emitted"))
+        if path_exists(self.spark, self._path(table, "reopened")):
+            newest = (self.spark.read.schema(REOPENED_SCHEMA).parquet(self._path(table, "reopened"))
+                      .groupBy("timestamp").agg(F.max("batch").alias("newest")))
+            rows = rows.join(newest, "timestamp", "left").where(F.col("newest").isNull() | (F.col("batch") >= F.col("newest")))
+        return rows.select(schema.names)
+
     def _process(self, table: str) -> Callable[[DataFrame, int], None]:
         parser = LINE_TABLES[table]
         plan = catalog.SourcePlan(loaded={parser: self.plan.loaded[parser]})
@@ -84,11 +114,11 @@ class BucketStream:
             last, clock = self._last_clock(table, batch)
             newest = arrived.agg(F.max("received_at")).first()[0]
             now = max((t for t in (clock, newest) if t is not None), default=None)
-            # A bucket closed earlier is final: what still arrives for it is late or a repeated line.
-            on_time = arrived.where((F.col("received_at") <= F.col("closes_at")) & ~self._closed(clock))
-            waiting = self._events(table, "open", last).unionByName(on_time).distinct()
+            on_time = arrived.where(F.col("received_at") <= F.col("closes_at"))
+            again = self._reopened(table, on_time.where(self._closed(clock)), batch)
+            waiting = self._events(table, "open", last).unionByName(on_time.where(~self._closed(clock))).distinct()
             waiting.where(~self._closed(now)).write.mode("overwrite").parquet(self._path(table, "open", batch))
-            self.emit(waiting.where(self._closed(now))).write.mode("overwrite") \
+            self.emit(waiting.where(self._closed(now)).unionByName(again)).write.mode("overwrite") \
                 .parquet(self._path(table, "emitted", batch))
             (self.spark.range(0, 1, 1, 1).select(F.lit(now).cast("timestamp_ntz").alias("clock"))
              .write.mode("overwrite").parquet(self._path(table, "clock", batch)))
@@ -115,8 +145,7 @@ class BucketStream:
             last, _ = self._last_clock(table)
             if last < 0:
                 continue
-            stored = self.spark.read.schema(empty.schema).parquet(self._path(table, "emitted"))
-            parts.append(stored.select(empty.columns))
+            parts.append(self._emitted(table, empty.schema))
             if complete:
                 parts.append(self.emit(self._events(table, "open", last)))
         return reduce(DataFrame.unionByName, parts) if parts else empty
@@ -132,7 +161,9 @@ class BucketStream:
         return lines.groupBy("source").agg(F.count(F.lit(1)).alias("late_events"))
 
     def final_before(self) -> dt.datetime | None:
-        """Buckets starting before this time are closed in every table; None while a table has no lines yet."""
+        """Buckets starting before this time are closed in every table; None while a table has no lines yet.
+
+        Only a file that lands out of order by more than ``disorder_minutes`` can still reopen one."""
         clocks = [self._last_clock(table)[1] for table in self.tables]
         if not clocks or None in clocks:
             return None

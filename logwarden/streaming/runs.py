@@ -115,7 +115,8 @@ def alerts_to_store(spark: SparkSession, landing_dir: str, tables_dir: str, out_
 
     Alerts are compared in the order of their time, across all line tables. Those before the time up to which
     every table is final are stored for good, one part per such time, and count as kept in later runs. The rest
-    is worked out anew by each run, since lines may still land for it, and stored in ``recent``.
+    is worked out anew by each run, since lines may still land for it, and stored in ``recent``. A file that lands
+    so late that it reopens buckets from before that time no longer changes the alerts stored for good.
     """
     streams = [rule(spark, landing_dir, tables_dir, out_dir) for rule in (_brute_force, _port_scan)]
     findings = streams[0].results().unionByName(streams[1].results(), allowMissingColumns=True)

@@ -41,9 +41,10 @@ def _table(spark, rows):
     return spark.createDataFrame(rows, LINE_SCHEMA)
 
 
-def _batch_counts(spark, lines, tables_dir):
+def _batch_counts(spark, lines, tables_dir, w=5):
     tables = {TABLES[k]: _table(spark, rows) for k, rows in lines.items()}
-    return sorted(counts_by_ip(catalog.parse_sources(tables, spark.read.parquet(f"{tables_dir}/log_sources.parquet"))).collect())
+    log_sources = spark.read.parquet(f"{tables_dir}/log_sources.parquet")
+    return sorted(counts_by_ip(catalog.parse_sources(tables, log_sources), w).collect())
 
 
 def test_buckets_survive_a_fast_clock_uneven_files_and_a_restart(spark, tables_dir):
@@ -71,6 +72,21 @@ def test_late_events_are_left_out_and_counted(spark, tables_dir):
     assert [tuple(r) for r in runs.late_counts(spark, out).collect()] == [("ssh", 1)]
 
 
+def test_files_that_land_in_any_order_give_the_batch_result(spark, tables_dir):
+    rows = _lines("ssh", 5)
+    landing, out = os.path.join(tables_dir, "landing"), os.path.join(tables_dir, "out")
+    # Each line arrived on time, but the files with the middle and the first lines land after the newest ones.
+    # Every fourth line of the first hours comes with the newest file, so known buckets grow twice.
+    early, middle, newest = rows[:40], rows[40:70], rows[70:] + rows[:40:4]
+    for landed in (newest, middle, early):
+        _table(spark, landed).write.mode("append").parquet(os.path.join(landing, "auth_lines"))
+        counted = runs.counts(spark, landing, tables_dir, out, w=60)
+    counted = sorted(counted.collect())
+    assert counted == _batch_counts(spark, {"ssh": rows, "windows": []}, tables_dir, w=60)
+    assert sum(r.event_count for r in counted) == 96
+    assert runs.late_counts(spark, out, w=60).count() == 0
+
+
 def test_incremental_ingest_takes_lines_that_land_later_in_a_known_batch(spark, tables_dir):
     rows = _lines("ssh", 15)
     log_sources = spark.read.parquet(f"{tables_dir}/log_sources.parquet")
