@@ -24,6 +24,7 @@ ARRIVED_SCHEMA = T.StructType(
 )
 CLOCK_SCHEMA = "batch bigint, clock timestamp_ntz"
 REOPENED_SCHEMA = "batch bigint, timestamp timestamp_ntz"
+LATE_SCHEMA = T.StructType([EVENT_SCHEMA[name] for name in ("source", "file_path", "line_no")])
 
 
 class BucketStream:
@@ -38,8 +39,8 @@ class BucketStream:
     A file may land later still. On-time events in it reopen their bucket: it is worked out anew from all that
     arrived for it, and its new rows replace the earlier ones. So the order in which files land changes no result.
 
-    ``folder`` holds, per line table: ``arrived`` (narrow events of each micro-batch), ``open`` (events of
-    buckets still open after it), ``emitted`` (its results), ``reopened`` (starts of the buckets that these
+    ``folder`` holds, per line table: ``arrived`` (narrow events of each micro-batch), ``late`` (the lines among
+    them that came too late), ``open`` (events of buckets still open after it), ``emitted`` (its results), ``reopened`` (starts of the buckets that these
     results replace) and ``clock``.
     """
 
@@ -111,6 +112,8 @@ class BucketStream:
             (events.select(*_DETECTOR_COLUMNS, "received_at", closes.alias("closes_at"))
              .write.mode("overwrite").parquet(self._path(table, "arrived", batch)))
             arrived = self._events(table, "arrived", batch)
+            (arrived.where(F.col("received_at") > F.col("closes_at")).select(LATE_SCHEMA.names)
+             .write.mode("overwrite").parquet(self._path(table, "late", batch)))
             last, clock = self._last_clock(table, batch)
             newest = arrived.agg(F.max("received_at")).first()[0]
             now = max((t for t in (clock, newest) if t is not None), default=None)
@@ -153,10 +156,9 @@ class BucketStream:
     def late_counts(self) -> DataFrame:
         """Events left out per source because their line arrived too late, each line once."""
         late = [
-            self.spark.read.schema(ARRIVED_SCHEMA).parquet(self._path(table, "arrived"))
-            .where(F.col("received_at") > F.col("closes_at")).select("source", "file_path", "line_no")
-            for table in self.tables if path_exists(self.spark, self._path(table, "arrived"))
-        ] or [empty_table(self.spark, ARRIVED_SCHEMA).select("source", "file_path", "line_no")]
+            self.spark.read.schema(LATE_SCHEMA).parquet(self._path(table, "late"))
+            for table in self.tables if path_exists(self.spark, self._path(table, "late"))
+        ] or [empty_table(self.spark, LATE_SCHEMA)]
         lines = reduce(DataFrame.unionByName, late).distinct()
         return lines.groupBy("source").agg(F.count(F.lit(1)).alias("late_events"))
 
