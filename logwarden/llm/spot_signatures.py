@@ -52,8 +52,7 @@ def as_text(hashes: Column) -> Column:
 def likeness(a: Column, b: Column) -> Column:
     """Jaccard likeness of two fingerprints, 0 if either is empty.
 
-    The sets' lengths bound it; they are compared only where the bound, and the range of hashes
-    they span, leave room for a common signature."""
+    The sets are compared only where the ranges of hashes that they span overlap."""
     apart = (F.size(a) == 0) | (F.size(b) == 0)
     apart = apart | (F.get(a, F.lit(0)) > F.get(b, F.size(b) - 1)) | (F.get(b, F.lit(0)) > F.get(a, F.size(a) - 1))
     common = F.transform(F.array(F.size(F.array_intersect(a, b))), lambda n: n / (F.size(a) + F.size(b) - n))[0]
