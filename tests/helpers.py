@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from logwarden.schemas import EVENT_FIELDS, LINE_SCHEMA, LOG_SOURCES_SCHEMA
 
 T0 = dt.datetime(2025, 12, 5, 14, 0, 0)  # a Friday
@@ -30,3 +32,14 @@ def sources(spark, rows):
 
 def at(seconds: float) -> dt.datetime:
     return T0 + dt.timedelta(seconds=seconds)
+
+
+def counted(df, column):
+    """The table with a counter of how many of its rows jobs have worked out, copies of the work included."""
+    rows = df.sparkSession.sparkContext.accumulator(0)
+
+    def count(value):
+        rows.add(1)
+        return value
+
+    return df.withColumn(column, F.udf(count, df.schema[column].dataType)(column)), rows
