@@ -47,7 +47,7 @@ def parse_iso_ssh(lines: DataFrame) -> DataFrame:
     return lines.where(F.col("clean").rlike(stamp + SSH_MESSAGE)).select(
         "source", "file_path", "line_no",
         F.lit("ssh_auth").alias("log_type"),
-        windows_time(group(1), group(2)).alias("timestamp"),
+        windows_time(F.concat_ws(" ", group(1), group(2))).alias("timestamp"),
         group(3).alias("hostname"),
         F.when(failed, "failed_login").otherwise("accepted_login").alias("action"),
         F.when(failed, group(5)).otherwise(group(8)).alias("user"),

@@ -27,3 +27,10 @@ def test_heavy_hitters_read_events_once_and_keep_their_bound(spark, monkeypatch)
     assert set(found) == {"10.0.0.1", "10.0.0.2"}
     assert 290 <= found["10.0.0.1"].est_count <= 300 and 90 <= found["10.0.0.2"].est_count <= 100
     assert found["10.0.0.1"].share == found["10.0.0.1"].est_count / 1000
+
+
+def test_a_line_is_matched_twice_at_most(spark):
+    for parser in catalog.KNOWN_PARSERS:
+        parsed = catalog.parse_lines(line_rows(spark, ["x"]), parser)
+        plan = parsed._jdf.queryExecution().optimizedPlan().toString()
+        assert 1 <= plan.count(catalog.grammars.GRAMMARS[parser]) <= 2
