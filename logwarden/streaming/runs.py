@@ -20,6 +20,7 @@ from ..operators.statistical import zscore_column
 from ..operators.timeseries import count_statistics, counts_by_ip, counts_by_key
 from ..plans import maintenance as mt
 from ..schemas import EVENT_COLUMNS, LINE_TABLES
+from ..session import materialize
 from ..sources import catalog
 from ..sources.store import append_new_events, empty_table, path_exists, read_parts
 from ..sources.tables import LogTables, read_log_sources
@@ -187,7 +188,8 @@ def forest_scoring(spark: SparkSession, landing_dir: str, tables_dir: str, out_d
     """
     model = os.path.join(out_dir, "forest_model")
     if not path_exists(spark, os.path.join(model, "cutoffs", "_SUCCESS")):
-        mt.fit_forest_model(_batch_counts(spark, tables_dir), split, model)
+        # The fit reads the counts several times.
+        mt.fit_forest_model(materialize(_batch_counts(spark, tables_dir)), split, model)
 
     closed = _buckets(spark, landing_dir, tables_dir, out_dir, "forest_counts", 5, partial(counts_by_ip, window_minutes=5))
     return mt.score_with_forest(closed.results(), split, model)

@@ -34,3 +34,14 @@ def test_a_line_is_matched_twice_at_most(spark):
         parsed = catalog.parse_lines(line_rows(spark, ["x"]), parser)
         plan = parsed._jdf.queryExecution().optimizedPlan().toString()
         assert 1 <= plan.count(catalog.grammars.GRAMMARS[parser]) <= 2
+
+
+def test_forest_scoring_counts_the_history_once(spark, tmp_path, monkeypatch):
+    sources(spark, [("web", "apache", "/logs", True)]).write.parquet(str(tmp_path / "log_sources.parquet"))
+    history = [("web", T0 + dt.timedelta(minutes=5 * i), f"10.0.0.{i}", i % 7 + 1) for i in range(40)]
+    counts, rows = counted(
+        spark.createDataFrame(history, "source string, timestamp timestamp_ntz, source_ip string, event_count bigint"),
+        "event_count")
+    monkeypatch.setattr(runs, "_batch_counts", lambda spark, tables_dir: counts)
+    runs.forest_scoring(spark, str(tmp_path / "landing"), str(tmp_path), str(tmp_path / "out"))
+    assert rows.value == len(history)
