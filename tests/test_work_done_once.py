@@ -45,3 +45,11 @@ def test_forest_scoring_counts_the_history_once(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(runs, "_batch_counts", lambda spark, tables_dir: counts)
     runs.forest_scoring(spark, str(tmp_path / "landing"), str(tmp_path), str(tmp_path / "out"))
     assert rows.value == len(history)
+
+
+def test_first_rebuild_of_days_parses_lines_once(spark, out_dir, monkeypatch):
+    ev, rows = counted(_events(spark, ["10.0.0.1"] * 30), "source_ip")
+    monkeypatch.setattr(jobs, "distinct_events", lambda spark, tables_dir: ev)
+    rebuilt = jobs.reprocess_date_range(spark, "", "2025-12-05", "2025-12-05", out_dir=f"{out_dir}/store")
+    assert rebuilt.count() == 30
+    assert rows.value == 30
