@@ -53,3 +53,15 @@ def test_first_rebuild_of_days_parses_lines_once(spark, out_dir, monkeypatch):
     rebuilt = jobs.reprocess_date_range(spark, "", "2025-12-05", "2025-12-05", out_dir=f"{out_dir}/store")
     assert rebuilt.count() == 30
     assert rows.value == 30
+
+
+def test_incremental_ingest_looks_only_at_lines_of_the_days_it_adds(spark, out_dir):
+    text = '10.0.0.1 - - [05/Dec/2025:14:00:00 +0000] "GET / HTTP/1.1" 200 1'
+    lines = spark.createDataFrame(
+        [(i // 10, "web", "h", "/f", i, T0 + dt.timedelta(days=i // 10), text) for i in range(50)], LINE_SCHEMA)
+    lines, rows = counted(lines, "line")
+    log_sources = sources(spark, [("web", "apache", "/logs", True)])
+    assert store.ingest_incrementally({"access_lines": lines}, log_sources, out_dir, slice_days=1) == 5
+    assert store.read_incremental_store(spark, out_dir).count() == 50
+    # The text is used by the filters and again by the parse.
+    assert rows.value <= 3 * 50
