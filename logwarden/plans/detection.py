@@ -19,10 +19,16 @@ DETECTOR_COLUMNS = ["source", "file_path", "line_no", "timestamp", "source_ip",
 
 
 def statistical_detection(
-    events: DataFrame, method: str = "zscore", threshold: float = 3.0, window_minutes: int = 5
+    events: DataFrame, method: str = "zscore", threshold: float = 3.0, window_minutes: int = 5,
+    counts: DataFrame | None = None,
 ) -> DataFrame:
-    """Count events by address and bucket, then score with the named detector per source."""
-    return score_counts(materialize(counts_by_ip(events, window_minutes)), method, threshold)
+    """Count events by address and bucket, then score with the named detector per source.
+
+    ``counts`` are the events' bucket counts, where they are stored already.
+    """
+    if counts is None:
+        counts = materialize(counts_by_ip(events, window_minutes))
+    return score_counts(counts, method, threshold)
 
 
 def ml_features(counts: DataFrame) -> DataFrame:
@@ -31,9 +37,14 @@ def ml_features(counts: DataFrame) -> DataFrame:
     return fe.apply_scaling(feats, fe.scaling_parameters(feats))
 
 
-def ml_detection(events: DataFrame, contamination: float = 0.05, seed: int = 42) -> DataFrame:
-    """Five-minute counts, time features, scaling and the isolation forest, each source on its own."""
-    counts = counts_by_ip(events, ML_WINDOW_MINUTES)
+def ml_detection(events: DataFrame, contamination: float = 0.05, seed: int = 42,
+                 counts: DataFrame | None = None) -> DataFrame:
+    """Five-minute counts, time features, scaling and the isolation forest, each source on its own.
+
+    ``counts`` are the events' five-minute counts, where they are stored already.
+    """
+    if counts is None:
+        counts = counts_by_ip(events, ML_WINDOW_MINUTES)
     return fo.isolation_forest(ml_features(counts), contamination=contamination, seed=seed)
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from ..operators import alerts as al
 from ..operators import reports as rp
 from ..operators import rules
+from ..operators.timeseries import counts_by_ip
 from ..sources import catalog
 from ..session import materialize
 from . import detection as dp
@@ -55,9 +56,10 @@ def run_summary(line_tables: dict[str, DataFrame], log_sources: DataFrame, year:
     events = materialize(
         catalog.parse_sources(line_tables, log_sources, year, plan).select(*DETECTOR_COLUMNS).distinct()
     )
+    counts = materialize(counts_by_ip(events, dp.ML_WINDOW_MINUTES))
     unparsed = catalog.classified_lines(line_tables, plan, year).where(F.col("kind") == "unparsed")
     return summarise(
-        plan, events, unparsed, dp.statistical_detection(events), dp.ml_detection(events),
+        plan, events, unparsed, dp.statistical_detection(events, counts=counts), dp.ml_detection(events, counts=counts),
         rules.rule_findings(events),
     )
 
@@ -83,8 +85,9 @@ def full_detection_run(
     catalog.ingest_sources(line_tables, log_sources, year, plan).write.mode("overwrite").parquet(path("events"))
     events = spark.read.parquet(path("events"))
 
-    dp.statistical_detection(events).write.mode("overwrite").parquet(path("statistical"))
-    dp.ml_detection(events).write.mode("overwrite").parquet(path("forest"))
+    counts = materialize(counts_by_ip(events, dp.ML_WINDOW_MINUTES))
+    dp.statistical_detection(events, counts=counts).write.mode("overwrite").parquet(path("statistical"))
+    dp.ml_detection(events, counts=counts).write.mode("overwrite").parquet(path("forest"))
     rules.rule_findings(events).write.mode("overwrite").parquet(path("findings"))
     findings = spark.read.parquet(path("findings"))
 

@@ -4,6 +4,8 @@ import datetime as dt
 
 from logwarden import jobs
 from logwarden.operators import heavy_hitters
+from logwarden.operators.timeseries import counts_by_ip
+from logwarden.plans import detection
 from logwarden.schemas import EVENT_FIELDS, LINE_SCHEMA
 from logwarden.sources import catalog, store
 from logwarden.streaming import runs
@@ -65,3 +67,11 @@ def test_incremental_ingest_looks_only_at_lines_of_the_days_it_adds(spark, out_d
     assert store.read_incremental_store(spark, out_dir).count() == 50
     # The text is used by the filters and again by the parse.
     assert rows.value <= 3 * 50
+
+
+def test_statistical_detection_takes_counts_that_are_stored(spark):
+    plain = _events(spark, ["10.0.0.1"] * 20 + ["10.0.0.2"] * 5)
+    ev, rows = counted(plain, "source_ip")
+    scored = detection.statistical_detection(ev, counts=counts_by_ip(plain)).collect()
+    assert rows.value == 0
+    assert sorted(map(str, scored)) == sorted(map(str, detection.statistical_detection(plain).collect()))
