@@ -18,8 +18,11 @@ def distinct_lines(events: DataFrame, *cols) -> DataFrame:
     """The given columns of each distinct log line (replayed copies collapse).
 
     Copies of a line are exact, so a distinct over the line key plus the
-    columns a job needs is one narrow, map-side-combined shuffle.
+    columns a job needs is one narrow, map-side-combined shuffle. Events
+    without the line key hold each line once already and need no shuffle.
     """
+    if "line_no" not in events.columns:
+        return events.select(*cols)
     return events.select(*cols, "file_path", "line_no").distinct()
 
 

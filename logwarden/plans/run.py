@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from ..operators import alerts as al
 from ..operators import reports as rp
 from ..operators import rules
-from ..operators.timeseries import counts_by_ip
+from ..operators.timeseries import counts_by_ip, distinct_lines
 from ..sources import catalog
+from ..sources.lines import LINE_KEY
 from ..session import materialize
 from . import detection as dp
 from .detection import DETECTOR_COLUMNS
@@ -37,7 +38,7 @@ def summarise(
     spark = events.sparkSession
     names = spark.createDataFrame([(s,) for s, _ in plan.loaded_sources], "source string")
     parts = [
-        _per_source_counts(events.select("source", "file_path", "line_no").distinct(), "events"),
+        _per_source_counts(distinct_lines(events, "source"), "events"),
         _per_source_counts(unparsed, "unparsed"),
         _per_source_counts(statistical, "statistical_anomalies", "is_anomaly"),
         _per_source_counts(ml, "ml_anomalies", "is_anomaly"),
@@ -83,7 +84,8 @@ def full_detection_run(
         return os.path.join(out_dir, name)
 
     catalog.ingest_sources(line_tables, log_sources, year, plan).write.mode("overwrite").parquet(path("events"))
-    events = spark.read.parquet(path("events"))
+    # The stored events hold each line once, so the detectors need not collapse copies again.
+    events = spark.read.parquet(path("events")).drop(*LINE_KEY)
 
     counts = materialize(counts_by_ip(events, dp.ML_WINDOW_MINUTES))
     dp.statistical_detection(events, counts=counts).write.mode("overwrite").parquet(path("statistical"))

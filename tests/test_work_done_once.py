@@ -3,7 +3,7 @@
 import datetime as dt
 
 from logwarden import jobs
-from logwarden.operators import heavy_hitters
+from logwarden.operators import heavy_hitters, rules
 from logwarden.operators.timeseries import counts_by_ip
 from logwarden.plans import detection
 from logwarden.schemas import EVENT_FIELDS, LINE_SCHEMA
@@ -38,6 +38,23 @@ def test_a_line_is_matched_twice_at_most(spark):
         assert 1 <= plan.count(catalog.grammars.GRAMMARS[parser]) <= 2
 
 
+def test_one_match_tests_and_cuts_a_line(spark):
+    for parser in catalog.KNOWN_PARSERS:
+        events_with_address = catalog.parse_lines(line_rows(spark, ["x"]), parser).where("source_ip > '1'")
+        plan = events_with_address._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count(catalog.grammars.GRAMMARS[parser]) == 1
+
+
+def test_detectors_take_events_whose_copies_are_gone(spark):
+    rows = [{"source": "s", "file_path": "/f", "line_no": i, "timestamp": at(i), "source_ip": "10.0.0.1",
+             "action": "failed_login", "port": 4000 + i} for i in range(60)]
+    copied = events(spark, rows + rows[:20])
+    single = copied.distinct().drop("file_path", "line_no")
+    for detect in (counts_by_ip, rules.rule_findings):
+        found = detect(single).collect()
+        assert found and sorted(map(str, found)) == sorted(map(str, detect(copied).collect()))
+
+
 def test_forest_scoring_counts_the_history_once(spark, tmp_path, monkeypatch):
     sources(spark, [("web", "apache", "/logs", True)]).write.parquet(str(tmp_path / "log_sources.parquet"))
     history = [("web", T0 + dt.timedelta(minutes=5 * i), f"10.0.0.{i}", i % 7 + 1) for i in range(40)]
